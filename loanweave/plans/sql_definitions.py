@@ -1,18 +1,22 @@
 """The reports stated a second time, as DuckDB SQL, so that their results can be checked independently.
 
-Each NAME.sql lies beside the code that computes the same. `{{OTHER}}` in it stands for the query in OTHER.sql.
+Each NAME.sql lies beside the code that computes the same. In it, `{{other}}` stands for the query in
+other.sql, and `{{other(rows)}}` for that query reading the relation `rows` as its `$input`.
 """
 
 import re
 from pathlib import Path
 
+_INCLUDE = re.compile(r"\{\{(\w+)(?:\((\w+)\))?\}\}")
+
 
 def sql_definitions(*more_folders: Path) -> dict[str, str]:
-    """Every definition in this package and in `more_folders`, by name and ready to run."""
+    """Every definition in this package and in `more_folders`, by name and with its parts filled in."""
     folders = (Path(__file__).parent, *more_folders)
-    texts = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in folder.rglob("*.sql")}
+    texts = {path.stem: path.read_text("utf-8") for folder in folders for path in folder.rglob("*.sql")}
 
-    def expand(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expand(match[1])})", texts[name])
+    def expand(name: str, relation: str | None = None) -> str:
+        text = texts[name].replace("$input", relation) if relation else texts[name]
+        return _INCLUDE.sub(lambda match: f"(\n{expand(*match.groups())})", text)
 
     return {name: expand(name) for name in texts}
