@@ -1,6 +1,7 @@
 """Choose columns, and turn wide tables into long ones so that one plan treats all their columns."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from loanweave.sources.tables import small_table
 Measure = Callable[[StructField], str]
 
 _KINDS = {"numeric": NumericType, "text": StringType}
+_MAX_FLAT_COLUMNS = 32
 
 
 def column_names(
@@ -88,18 +90,51 @@ def feature_cells(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 def column_measures(df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per column from a single scan: position, column_name, column_type, n_rows and `measures`.
 
-    A measure gives the SQL aggregate for a column, and must have the same type for all columns.
+    A measure gives the SQL aggregate for a column. It must ignore nulls and have one type for all columns.
     """
-    fields = df.schema.fields
+    is_wide = len(df.columns) > _MAX_FLAT_COLUMNS
+    measured = _measure_cells(df, measures) if is_wide else _measure_columns(df, measures)
+    return measured.select(
+        "position",
+        name_at(df.columns).alias("column_name"),
+        name_at([column_type for _, column_type in df.dtypes]).alias("column_type"),
+        "n_rows",
+        *measures,
+    )
+
+
+def _measure_columns(df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """One aggregate per column and measure, which is the cheapest way per row."""
     totals = df.selectExpr(
         "count(*) AS n_rows",
-        *(f"{sql_text.array(map(measure, fields))} AS {name}" for name, measure in measures.items()),
+        *(f"{sql_text.array(map(measure, df.schema))} AS {name}" for name, measure in measures.items()),
     )
-    names = sql_text.array(map(name_literal, df.columns))
-    return totals.selectExpr("*", f"posexplode({names}) AS (position, column_name)").select(
-        "position",
-        "column_name",
-        name_at([field.dataType.simpleString() for field in fields]).alias("column_type"),
-        "n_rows",
-        *(F.col(name)[F.col("position")].alias(name) for name in measures),
+    positions = totals.selectExpr("*", f"explode(sequence(0, {len(df.columns) - 1})) AS position")
+    return positions.selectExpr("position", "n_rows", *(f"{name}[position] AS {name}" for name in measures))
+
+
+def _measure_cells(df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """One aggregate per data type and measure, grouped by column, which keeps the generated code small."""
+    members = {field.dataType: [] for field in df.schema}
+    for field in df.schema:
+        members[field.dataType].append(field.name)
+    cells = [StructField(f"_type_{at}", data_type) for at, data_type in enumerate(members)]
+    starts = [0, *accumulate(map(len, members.values()))]
+
+    arrays = (f"{sql_text.array(map(quote, members[cell.dataType]))} AS {cell.name}" for cell in cells)
+    # A row of nulls that is not counted gives the columns of an empty table their results too.
+    blank = df.sparkSession.sql("SELECT 0 AS counted")
+    rows = df.selectExpr("1 AS counted", *arrays).unionByName(blank, allowMissingColumns=True)
+    slots = rows.selectExpr("*", f"explode(sequence(0, {len(df.columns) - 1})) AS slot").selectExpr(
+        "slot", "counted", *(f"get({cell.name}, slot - {start}) AS {cell.name}" for cell, start in zip(cells, starts))
+    )
+
+    def by_type(measure: Measure) -> Column:
+        return F.expr(f"CASE {' '.join(f'WHEN slot < {end} THEN {measure(cell)}' for cell, end in zip(cells, starts[1:]))} END")
+
+    positions = sql_text.array(str(df.columns.index(name)) for names in members.values() for name in names)
+    return slots.groupBy("slot").agg(
+        F.expr(f"{positions}[slot] AS position"),
+        F.sum("counted").alias("n_rows"),
+        *(by_type(measure).alias(name) for name, measure in measures.items()),
     )

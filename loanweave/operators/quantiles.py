@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanweave import settings
 from loanweave.functions import sql_text
-from loanweave.functions.scalar import is_finite
+from loanweave.functions.scalar import flag, is_finite
 from loanweave.functions.sql_text import quote
 from loanweave.operators.columns import column_measures, name_at, select_columns, to_long
 from loanweave.operators.running import running_totals
@@ -21,51 +21,57 @@ _BRACKET_WIDTH = 4 / _SKETCH_ACCURACY
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], finite_only: bool = True
 ) -> DataFrame:
-    """One row per column that has values: position, column_name, n_values and the named quantiles.
+    """Per column that has values: position, column_name, n_values, the named quantiles, smallest and largest.
 
-    Quantile p interpolates linearly at the zero-based sorted position p·(n − 1); nulls and NaN never
-    count. On a large table a first pass brackets each quantile, so that the second one shuffles only the
-    distinct values inside the brackets.
+    Quantile p interpolates linearly at the zero-based sorted position p·(n − 1). Nulls and NaN never count,
+    while the two extremes always include infinities. On a large table a first pass brackets each quantile,
+    so that the second one shuffles only the distinct values inside the brackets.
     """
     n_rows = df.count()
     cells = to_long(spread(select_columns(df, columns), len(columns), n_rows), columns)
-    values = cells.where(is_finite("value") if finite_only else ~F.isnan("value"))
+    values = cells.where("value IS NOT NULL AND NOT isnan(value)")
+    counts = is_finite("value") if finite_only else F.lit(True)
     if n_rows > settings.rows_per_task(df.sparkSession):
-        values = _snap_to_brackets(values, sorted(probabilities.values()))
-    ranked = running_totals(values, "value", {"rows": F.lit(1)}, ["position"], group_rows=n_rows)
+        values = _snap_to_brackets(values, counts, sorted({0.0, *probabilities.values(), 1.0}))
+    ranked = running_totals(values, "value", {"rows": flag(counts)}, ["position"], group_rows=n_rows)
     return ranked.groupBy("position").agg(
         name_at(columns).alias("column_name"),
         F.sum("rows").alias("n_values"),
         *(_interpolate(probability).alias(name) for name, probability in probabilities.items()),
+        F.min("value").alias("smallest"),
+        F.max("value").alias("largest"),
     )
 
 
 def _interpolate(probability: float) -> Column:
+    """An aggregate over running totals. The value at rank k is the first one whose total passes k."""
     rank = f"{sql_text.number(probability)} * (total_rows - 1)"
-    low = F.expr(f"min(value) FILTER (WHERE running_rows > floor({rank}))")
-    high = F.expr(f"min(value) FILTER (WHERE running_rows > ceil({rank}))")
-    fraction = F.expr(f"{sql_text.number(probability)} * (max(total_rows) - 1) % 1")
-    between = F.when(is_finite(high - low), low + (high - low) * fraction)
-    return F.when(low == high, low).otherwise(between.otherwise(low * (1 - fraction) + high * fraction))
+    low, high = (
+        f"min(value) FILTER (WHERE rows > 0 AND running_rows > {rounded}({rank}))" for rounded in ("floor", "ceil")
+    )
+    fraction = f"({sql_text.number(probability)} * (sum(rows) - 1) % 1)"
+    return F.expr(
+        f"""CASE WHEN {low} = {high} THEN {low}
+                 WHEN {sql_text.is_finite(f"{high} - {low}")} THEN {low} + ({high} - {low}) * {fraction}
+                 ELSE {low} * (1 - {fraction}) + {high} * {fraction} END"""
+    )
 
 
-def _snap_to_brackets(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
-    """Move each value outside all brackets onto a bracket's edge.
+def _snap_to_brackets(values: DataFrame, counts: Column, probabilities: Sequence[float]) -> DataFrame:
+    """Move each value that `counts` and lies outside all brackets onto the next bracket's lower edge.
 
     The order of the values is kept and those inside a bracket stay, so no wanted quantile changes.
     """
     sides = (-_BRACKET_WIDTH, _BRACKET_WIDTH)
     shares = [min(max(probability + side, 0.0), 1.0) for probability in probabilities for side in sides]
-    brackets = values.groupBy("position").agg(
-        F.count("value").alias("n_values"),
-        F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("edges"),
-    )
+    sketch = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
+    brackets = values.where(counts).groupBy("position").agg(F.count("*").alias("n_values"), sketch.alias("edges"))
     value, edges = F.col("value"), F.col("edges")
-    snapped = F.when(value.isNull() | (F.col("n_values") < _SKETCH_ACCURACY), value)
+    snapped = F.when(~counts | (F.col("n_values") < _SKETCH_ACCURACY), value)
     for low in range(0, len(shares), 2):
         snapped = snapped.when(value < edges[low], edges[low]).when(value <= edges[low + 1], value)
-    snapped = snapped.otherwise(edges[len(shares) - 1])
-    return values.join(lookup_table(brackets), "position").select("position", snapped.alias("value"))
+    beside_edges = values.join(lookup_table(brackets), "position", "left")
+    return beside_edges.select("position", snapped.otherwise(value).alias("value"))
 
 
 def medians(df: DataFrame, columns: Sequence[str], finite_only: bool = True) -> dict[str, float | None]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from loanweave import settings
 from loanweave.functions.sql_text import quote
-from loanweave.operators.columns import with_expressions
 
 _MAX_HOT_KEYS = 1_000
 _HLL_PRECISION = 14
@@ -78,10 +77,19 @@ def bridge_join(leaf: DataFrame, bridge: DataFrame, link: str, key: str) -> Data
 def attach_features(
     base: DataFrame, features: Iterable[DataFrame], key: str, zero_fill: Collection[str] = ()
 ) -> DataFrame:
-    """Left-join tables that have one row per key, then turn the nulls of `zero_fill` into 0."""
-    joined = reduce(lambda left, right: left.join(right, key, "left"), features, base)
-    in_order = joined.selectExpr(*map(quote, dict.fromkeys([*base.columns, *joined.columns])))
-    return with_expressions(in_order, {name: f"coalesce({quote(name)}, 0)" for name in zero_fill})
+    """Left-join tables that have one row per key, then turn the nulls of `zero_fill` into 0.
+
+    Per-key aggregates are already partitioned by the key, so merge joins shuffle only `base`, once. Each
+    table travels as one struct, which a join copies as a block instead of field by field.
+    """
+    tables = [base, *features]
+    packed = [
+        table.selectExpr(quote(key), f"struct(* EXCEPT ({quote(key)})) AS _{at}") for at, table in enumerate(tables)
+    ]
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), key, "left"), packed)
+    fields = {name: f"_{at}.{quote(name)}" for at, table in enumerate(tables) for name in table.columns}
+    fields |= {key: quote(key)} | {name: f"coalesce({fields[name]}, 0)" for name in zero_fill}
+    return joined.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in fields.items()))
 
 
 def rows_per_key(df: DataFrame, key: str, name: str = "n_rows") -> DataFrame:

@@ -6,7 +6,7 @@ from loanweave.concurrency import map_concurrently
 from loanweave.functions.sql_text import at_least, flag, number
 from loanweave.operators.columns import with_expressions
 from loanweave.operators.sentinels import fix_sentinel
-from loanweave.plans.applicants import Splits, read_splits, stack_splits
+from loanweave.plans.applicants import read_splits, stack_splits
 from loanweave.sources.schemas import CLIENT, SPLIT
 
 DAYS_PER_YEAR = 365.25
@@ -39,14 +39,10 @@ def with_application_features(applications: DataFrame) -> DataFrame:
     return with_expressions(applications, APPLICATION_FEATURES)
 
 
-def repair_employment(spark: SparkSession, splits: Splits, fill: float | None = None) -> Splits:
-    """Flag the 'not employed' placeholder and replace it with `fill`, by default the split's own median."""
-
-    def repair(applications: DataFrame) -> DataFrame:
-        repaired = fix_sentinel(applications, "days_employed", NOT_EMPLOYED, EMPLOYMENT_FLAG, fill)
-        return with_expressions(repaired, {"employed_years": APPLICATION_FEATURES["employed_years"]})
-
-    return dict(zip(splits, map_concurrently(spark, repair, splits.values())))
+def repair_employment(applications: DataFrame, fill: float | None = None) -> DataFrame:
+    """Flag the 'not employed' placeholder and replace it with `fill`, by default the table's own median."""
+    repaired = fix_sentinel(applications, "days_employed", NOT_EMPLOYED, EMPLOYMENT_FLAG, fill)
+    return with_expressions(repaired, {"employed_years": APPLICATION_FEATURES["employed_years"]})
 
 
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +53,6 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employment_sentinel_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's employment length after the repair, which keeps a 1,000-year job out of models."""
-    repaired = stack_splits(repair_employment(spark, read_splits(spark, data_dir)))
+    splits = read_splits(spark, data_dir)
+    repaired = stack_splits(dict(zip(splits, map_concurrently(spark, repair_employment, splits.values()))))
     return repaired.select(SPLIT, CLIENT, "days_employed", "employed_years", EMPLOYMENT_FLAG)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanweave.operators import correlation, missing
-from loanweave.operators.columns import column_list, column_names, select_columns
+from loanweave.operators.columns import column_list, column_names
 from loanweave.operators.distributions import density_curves, describe_numeric, negative_value_audit
 from loanweave.operators.relational import bridge_join, key_coverage, rows_per_key
 from loanweave.operators.sentinels import sentinel_audit
@@ -15,12 +15,12 @@ from loanweave.plans.features.application import NOT_EMPLOYED, with_application_
 from loanweave.plans.features.matrix import (
     ENGINEERED_FEATURES,
     feature_family,
-    feature_matrix,
     featured_train,
     load_training_tables,
+    numeric_featured_train,
 )
 from loanweave.sources.schemas import APPLICATION_TABLES, CLIENT, CREDIT, HISTORY_TABLES, LABEL, SPLIT
-from loanweave.sources.scratch import materialize, new_folder
+from loanweave.sources.scratch import checkpointed, new_folder
 from loanweave.sources.tables import load_tables, write_tables
 
 DENSITY_FEATURES = (
@@ -61,19 +61,19 @@ def derived_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_ratio_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every engineered ratio, how often it is below 0, which points to bad source amounts."""
-    train = featured_train(spark, data_dir)
+    train = numeric_featured_train(spark, data_dir)
     return negative_value_audit(train, column_names(train, "numeric", contains=["_ratio"]))
 
 
 def missing_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to drop or keep each featured column that is more than half empty."""
-    train = materialize(featured_train(spark, data_dir), "features")
+    train = checkpointed(featured_train(load_training_tables(spark, data_dir)))
     return missing.missing_triage(train, LABEL, feature_family("column_name"))
 
 
 def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """All numeric features ranked by their correlation with default, flagging near copies of the label."""
-    train = featured_train(spark, data_dir)
+    train = numeric_featured_train(spark, data_dir)
     return correlation.leakage_screen(train, numeric_features(train), LABEL)
 
 
@@ -85,7 +85,7 @@ def validate_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tables = load_training_tables(spark, data_dir)
     applications = tables[APPLICATION_TABLES["train"]]
-    train = materialize(select_columns(feature_matrix(spark, tables), [LABEL, *ENGINEERED_FEATURES]), "features")
+    train = checkpointed(featured_train(tables, raw_columns=()))
     if (n_featured := train.count()) != (n_applicants := applications.count()):
         raise ValueError(f"Attaching history turned {n_applicants} applicants into {n_featured} rows")
 

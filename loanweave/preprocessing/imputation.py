@@ -34,8 +34,7 @@ class NumericImputer:
     def fit(cls, train: DataFrame, columns: Sequence[str], zero_filled: Collection[str] = ()) -> "NumericImputer":
         """Fill with 0 or the median; replace infinities with the finite median after that fill."""
         zeros = dict.fromkeys(zero_filled, 0.0)
-        wanted = {"smallest": 0.0, "median": 0.5, "largest": 1.0}
-        rows = exact_quantiles(_fill_gaps(train, zeros), columns, wanted, finite_only=False).collect()
+        rows = exact_quantiles(_fill_gaps(train, zeros), columns, {"median": 0.5}, finite_only=False).collect()
         overall = dict.fromkeys(columns) | {row.column_name: row.median for row in rows}
         fills = overall | zeros
         # Adding copies of a median leaves it in place, so only columns with infinities need a second look.
@@ -54,12 +53,11 @@ class NumericImputer:
         """The table with the fitted columns as finite doubles."""
 
         def cleaned(name: str) -> str:
-            column = f"double({quote(name)})"
-            return (
-                f"CASE WHEN {is_finite(column)} THEN {column} "
-                f"WHEN abs({column}) = {number(math.inf)} THEN {number(self.replacements[name])} "
-                f"ELSE {number(self.fills[name])} END"
-            )
+            column, fill, replacement = f"double({quote(name)})", self.fills[name], self.replacements[name]
+            cases = f"WHEN {is_finite(column)} THEN {column}"
+            if replacement != fill:
+                cases += f" WHEN abs({column}) = {number(math.inf)} THEN {number(replacement)}"
+            return f"coalesce(CASE {cases} END, {number(fill)})"
 
         return with_expressions(df, {name: cleaned(name) for name in self.fills})
 

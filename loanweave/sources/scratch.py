@@ -30,8 +30,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), "loanweave", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
-    """Compute `df` once and continue from the stored copy, which later scans can prune by column."""
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute `df` once and continue from a Parquet copy, which suits long tables of few columns."""
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute `df` once and continue from a reliable checkpoint, which suits wide rows that are read whole."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
