@@ -1,13 +1,13 @@
 """Submit independent Spark jobs side by side, so that one job's last tasks do not idle the cluster."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
@@ -15,16 +15,16 @@ MAX_CONCURRENT_JOBS = 10
 
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply `action` to every item in threads that inherit the caller's job group and pool."""
+) -> dict[Item, Result]:
+    """Each item's result of `action`, computed in threads that inherit the caller's job group and pool."""
     pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {item: future.result() for item, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)
 
 
 def run_concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run named actions side by side and return their results under the same names."""
-    return dict(zip(actions, map_concurrently(spark, lambda action: action(), actions.values())))
+    return map_concurrently(spark, lambda name: actions[name](), actions)

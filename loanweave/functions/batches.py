@@ -1,10 +1,12 @@
 """Conversions between Arrow batches and numpy matrices, for use inside tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+Columns = Mapping[str, np.ndarray]
+
 
 def to_matrix(rows: pa.ListArray, width: int) -> np.ndarray:
     """Equal-length arrays of doubles as a rows × width matrix, with NaN for null."""
@@ -17,6 +19,23 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def to_columns(rows: pa.ListArray, names: Sequence[str]) -> dict[str, np.ndarray]:
+def to_columns(rows: pa.ListArray, names: Sequence[str]) -> Columns:
     """Arrays that hold one double per name, as one contiguous vector per name."""
     return dict(zip(names, np.ascontiguousarray(to_matrix(rows, len(names)).T)))
+
+
+def rows_where(columns: Columns, chosen: np.ndarray) -> Columns:
+    """The same columns with only the chosen rows."""
+    return {name: values[chosen] for name, values in columns.items()}
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Array]:
+    """The only column of some batches, joined into pieces of about `n_rows` rows."""
+    pending: list[pa.Array] = []
+    for batch in batches:
+        pending.append(batch.column(0))
+        if sum(map(len, pending)) >= n_rows:
+            yield pa.concat_arrays(pending)
+            pending = []
+    if pending:
+        yield pa.concat_arrays(pending)

@@ -6,13 +6,14 @@ row reaches, in log-odds. Models trained here and models imported from elsewhere
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from loanweave.functions.batches import Columns
 from loanweave.sources.tables import small_table
 
 FULL_MODEL = -1
@@ -36,7 +37,7 @@ class Node(NamedTuple):
     cover: int
     node_value: float
 
-    def goes_left(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
+    def goes_left(self, columns: Columns) -> np.ndarray:
         """Which rows take the left branch. NaN stands for null and fails both comparisons."""
         values = columns[self.feature]
         return ~(values > self.threshold) if self.missing_left else values <= self.threshold
@@ -45,6 +46,14 @@ class Node(NamedTuple):
 Tree = Mapping[int, Node]
 
 
+def _leaf_values(tree: Tree, columns: Columns, position: int = 1) -> np.ndarray | float:
+    node = tree[position]
+    if node.feature is None:
+        return node.node_value
+    left, right = (_leaf_values(tree, columns, child) for child in (2 * position, 2 * position + 1))
+    return np.where(node.goes_left(columns), left, right)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """The trees of one model, in boosting order."""
@@ -64,6 +73,22 @@ class TreeModel:
         """The model as it was after that many boosting rounds."""
         return TreeModel(self.trees[:rounds])
 
+    def margins(self, columns: Columns, n_rows: int) -> np.ndarray:
+        """The log-odds of a batch of rows."""
+        return sum((_leaf_values(tree, columns) for tree in self.trees), np.zeros(n_rows))
+
+    def staged_margins(self, columns: Columns, n_rows: int) -> Iterator[np.ndarray]:
+        """The log-odds of a batch of rows after each boosting round."""
+        margins = np.zeros(n_rows)
+        for tree in self.trees:
+            margins = margins + _leaf_values(tree, columns)
+            yield margins
+
+
+def features_of(models: Iterable[TreeModel], *others: str) -> list[str]:
+    """The sorted names that any of the models splits on, together with `others`."""
+    return sorted({name for model in models for name in model.features}.union(others))
+
 
 def load_models(nodes: DataFrame) -> dict[int, TreeModel]:
     """The models of a node table by fold."""

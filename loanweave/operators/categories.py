@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loanweave.functions.scalar import bucketize, percent
 from loanweave.operators.columns import column_list, name_at, to_long
+from loanweave.operators.relational import rows_per_key
+from loanweave.operators.running import with_rank
 from loanweave.sources.tables import small_table
 
 FEW_CATEGORIES = 4
@@ -21,10 +23,10 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Per non-null value: n_rows, its share_pct of all rows including nulls, and its value_rank."""
-    counts = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_rows"))
-    shares = counts.withColumn("share_pct", percent("n_rows", F.lit(df.count())))
-    most_frequent_first = Window.orderBy(F.desc("n_rows"), "value")
-    return shares.where("value IS NOT NULL").withColumn("value_rank", F.row_number().over(most_frequent_first))
+    counts = rows_per_key(df.select(F.col(column).alias("value")), "value")
+    return with_rank(counts, [F.desc("n_rows"), F.asc("value")], "value_rank").select(
+        "value", "n_rows", percent("n_rows", F.lit(df.count())).alias("share_pct"), F.col("value_rank").cast("int")
+    )
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
@@ -89,20 +91,21 @@ def rate_by_bin(df: DataFrame, value: Column, edges: Sequence[float], label: str
 
 def rate_by_category(df: DataFrame, columns: Sequence[str], label: str, min_rows: int = 50) -> DataFrame:
     """The label rate of each category with at least `min_rows` rows, marking each column's riskiest."""
-    riskiest_first = Window.partitionBy("position").orderBy(F.desc("default_pct"), "value")
-    return (
+    rates = (
         to_long(df, columns, [label], "string")
-        .where("value IS NOT NULL")
-        .groupBy("position", "value")
+        .dropna(subset=["position", "value"])
+        .groupBy("position", F.col("value").alias("category"))
         .agg(*_label_counts(label))
         .where(F.col("n_applicants") >= min_rows)
         .withColumn("default_pct", percent("n_defaults", "n_applicants"))
-        .select(
-            name_at(columns).alias("column_name"),
-            F.col("value").alias("category"),
-            "n_applicants",
-            "n_defaults",
-            "default_pct",
-            (F.row_number().over(riskiest_first) == 1).alias("is_riskiest"),
-        )
+    )
+    first = F.min_by("category", F.struct(-F.col("default_pct"), "category"))
+    one_per_column = F.broadcast(rates.groupBy("position").agg(first.alias("riskiest")))
+    return rates.join(one_per_column, "position").select(
+        name_at(columns).alias("column_name"),
+        "category",
+        "n_applicants",
+        "n_defaults",
+        "default_pct",
+        (F.col("category") == F.col("riskiest")).alias("is_riskiest"),
     )

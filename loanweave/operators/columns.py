@@ -130,7 +130,8 @@ def _measure_cells(df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     )
 
     def by_type(measure: Measure) -> Column:
-        return F.expr(f"CASE {' '.join(f'WHEN slot < {end} THEN {measure(cell)}' for cell, end in zip(cells, starts[1:]))} END")
+        cases = (f"WHEN slot < {end} THEN {measure(cell)}" for cell, end in zip(cells, starts[1:]))
+        return F.expr(f"CASE {' '.join(cases)} END")
 
     positions = sql_text.array(str(df.columns.index(name)) for names in members.values() for name in names)
     return slots.groupBy("slot").agg(

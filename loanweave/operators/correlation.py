@@ -15,7 +15,7 @@ from loanweave.functions.batches import to_matrix
 from loanweave.functions.scalar import holds, is_finite
 from loanweave.operators.columns import column_list, name_at, to_long
 from loanweave.operators.relational import report_rank, union_all
-from loanweave.operators.sizing import lookup_table
+from loanweave.operators.sizing import computed_once
 
 NEAR_COPY = 0.95
 # Correlations that agree to this many decimals count as equal, so that rounding noise decides nothing.
@@ -160,7 +160,7 @@ def collinearity_verdicts(
     """
     matrix = correlation_matrix(df, [*columns, label])
     with_label = F.col("column_b") == label
-    relevant = lookup_table(matrix.where(with_label | (F.abs("r") > threshold)))
+    relevant = computed_once(matrix.where(with_label | (F.abs("r") > threshold)))
     strengths = relevant.where(with_label).selectExpr("column_a AS feature", "abs(r) AS abs_target_corr")
     pairs = (
         relevant.where(~with_label)

@@ -15,7 +15,7 @@ from loanweave.functions.scalar import flag, ratio_or_zero
 from loanweave.operators.columns import name_at, to_long
 from loanweave.operators.relational import union_all
 from loanweave.operators.running import running_totals
-from loanweave.operators.sizing import lookup_table
+from loanweave.operators.sizing import computed_once
 
 _SCORE_BINS = 2**15
 
@@ -82,7 +82,7 @@ def approx_ranking_metrics(
     auc_bound = "try_divide(sum(mixed * positives / 2 * negatives), double(sum(positives)) * sum(negatives))"
     ap_bound = f"try_divide(sum(mixed * positives * ({best_precision} - {worst_precision})), sum(positives))"
     too_coarse = (F.expr(auc_bound) > auc_error) | (F.expr(ap_bound) > ap_error)
-    metrics = lookup_table(
+    metrics = computed_once(
         counts.groupBy("position").agg(
             name_at(scores).alias("score_name"), *_metrics(), too_coarse.alias("too_coarse")
         )

@@ -1,6 +1,6 @@
-"""Exact running totals in value order, without sorting a large group in one task.
+"""Exact running totals and ranks, without sorting a large group in one task.
 
-Quantiles, ranking metrics, curves, samples and folds are all built on this operator.
+Quantiles, ranking metrics, curves, samples and folds are all built on `running_totals`.
 """
 
 import math
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanweave import settings
+from loanweave.operators.sizing import held_in_plan, lookup_table
 from loanweave.sources.scratch import materialize
 
 _MAX_RANGES = 20_000
@@ -29,6 +30,20 @@ def with_range_index(df: DataFrame, value: str, edges: Sequence[float], name: st
     return found.withColumn(name, F.col(name).cast("int")).drop("_searched")
 
 
+def with_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the narrow rows of a table of any size from 1, in the given total order."""
+    if (small := held_in_plan(df)) is not None:
+        return small.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+    # Partition numbers and row ids differ between attempts, so they are stored before they are used.
+    ids = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ordered = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(ids), "ordered")
+    rows_through_part = F.sum(F.count("*")).over(Window.orderBy("_part"))
+    shifts = ordered.groupBy("_part").agg((rows_through_part - F.max("_id")).alias("_shift"))
+    shifted = ordered.join(lookup_table(shifts), "_part")
+    return shifted.withColumn(name, F.col("_id") + F.col("_shift")).drop(*ids, "_shift")
+
+
 def running_totals(
     df: DataFrame,
     value: str,
@@ -72,17 +87,17 @@ def _accumulate(
 def _accumulate_ranges(
     ranged: DataFrame, value: str, weights: Sequence[str], by: Sequence[str], descending: bool
 ) -> DataFrame:
-    # Structs compare null fields as equal, so a null group joins like any other.
-    piece = F.struct(*by, "_range").alias("_piece")
-    per_range = ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in weights))
+    piece = ["_range", *by]
+    per_range = ranged.groupBy(piece).agg(*(F.sum(name).alias(name) for name in weights))
     offsets = _accumulate(per_range, "_range", weights, by, descending).select(
-        piece,
+        F.struct(piece).alias("_piece"),
         *((F.col(f"running_{name}") - F.col(name)).alias(f"_before_{name}") for name in weights),
         *(F.col(f"total_{name}").alias(f"_all_{name}") for name in weights),
     )
-    within = _accumulate(ranged.select(piece, value, *weights), value, weights, ["_piece"], descending)
-    return within.join(offsets, "_piece").select(
-        *(F.col("_piece")[name].alias(name) for name in by),
+    within = _accumulate(ranged, value, weights, piece, descending)
+    # Structs compare null fields as equal, so a null group joins like any other.
+    return within.join(lookup_table(offsets), F.struct(piece) == F.col("_piece")).select(
+        *by,
         value,
         *weights,
         *((F.col(f"_before_{name}") + F.col(f"running_{name}")).alias(f"running_{name}") for name in weights),

@@ -11,18 +11,24 @@ from loanweave.sources.scratch import materialize
 _CELLS_WORTH_A_TASK = 250_000
 
 
-def lookup_table(summary: DataFrame) -> DataFrame:
-    """Compute a narrow summary once, for joining back onto its rows or for use in several plans.
-
-    Within the broadcast limit it is held in the plan and broadcast; beyond it, it is stored and
-    joined like any other table.
-    """
+def held_in_plan(summary: DataFrame) -> DataFrame | None:
+    """A narrow summary as literal rows, or None if it has more rows than the broadcast limit."""
     spark = summary.sparkSession
     limit = settings.broadcast_rows(spark)
     rows = summary.limit(limit + 1).toArrow()
-    if rows.num_rows > limit:
-        return materialize(summary, "lookup")
-    return F.broadcast(spark.createDataFrame(rows, summary.schema))
+    return spark.createDataFrame(rows, summary.schema) if rows.num_rows <= limit else None
+
+
+def computed_once(summary: DataFrame) -> DataFrame:
+    """A narrow summary that several plans can use without computing it again."""
+    small = held_in_plan(summary)
+    return materialize(summary, "summary") if small is None else small
+
+
+def lookup_table(summary: DataFrame) -> DataFrame:
+    """A narrow summary ready to be joined: broadcast within the limit, stored and shuffled beyond it."""
+    small = held_in_plan(summary)
+    return materialize(summary, "lookup") if small is None else F.broadcast(small)
 
 
 def spread(df: DataFrame, cells_per_row: int, n_rows: int | None = None) -> DataFrame:

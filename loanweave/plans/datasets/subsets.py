@@ -18,9 +18,9 @@ from loanweave.operators.relational import (
 )
 from loanweave.operators.sampling import sample_related, sample_rows
 from loanweave.plans.applicants import read_split, stack_splits
+from loanweave.plans.datasets.storage import copy_folder
 from loanweave.sources import files
 from loanweave.sources.schemas import APPLICATION_TABLES, CLIENT, CREDIT, HISTORY_TABLES, LABEL, NOT_FEATURES
-from loanweave.sources.scratch import new_folder
 from loanweave.sources.tables import load_tables, write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ def sample_related_tables(
     Both splits are sampled. History is kept for the sampled training applicants only, and bureau_balance,
     which names no client, stays whole.
     """
+    folder = copy_folder(spark, data_dir, output_dir)
     tables = load_tables(spark, data_dir)
     train_name, test_name = APPLICATION_TABLES.values()
     children = {name: tables[name] for name in _ROW_COUNT_COLUMNS}
@@ -58,7 +59,7 @@ def sample_related_tables(
     )
     train, history = drawn["train"]
     sample = tables | history | {train_name: train, test_name: drawn["test"]}
-    stored = write_tables(spark, sample, output_dir or new_folder(spark, "sample"))
+    stored = write_tables(spark, sample, folder)
 
     applicants = stack_splits({split: stored[name] for split, name in APPLICATION_TABLES.items()})
     counts = [rows_per_key(stored[name], CLIENT, column) for name, column in _ROW_COUNT_COLUMNS.items()]
@@ -92,7 +93,7 @@ def cohort_history_extract(
 
     Rows are kept unchanged and as often as they occur; cohort_report.json counts them per table.
     """
-    folder = output_dir or new_folder(spark, "cohort")
+    folder = copy_folder(spark, data_dir, output_dir)
     members = read_split(spark, data_dir, "test") if cohort is None else cohort
     tables = load_tables(spark, data_dir, HISTORY_TABLES)
 
@@ -101,8 +102,8 @@ def cohort_history_extract(
             return write_table(restrict_to_keys(tables[name], members, CLIENT), folder, name)
         return write_table(restrict_via_bridge(tables[name], tables["bureau"], members, CREDIT, CLIENT), folder, name)
 
-    stored = dict(zip(tables, map_concurrently(spark, extract, tables)))
-    rows_kept = dict(zip(stored, map_concurrently(spark, lambda table: table.count(), stored.values())))
+    stored = map_concurrently(spark, extract, tables)
+    rows_kept = map_concurrently(spark, lambda name: stored[name].count(), stored)
     files.write_json(spark, files.join(folder, "cohort_report.json"), rows_kept)
     log.info("Rows kept for the cohort: %s", rows_kept)
     return stored["bureau_balance"]

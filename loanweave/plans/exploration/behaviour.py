@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanweave.concurrency import map_concurrently
 from loanweave.functions.scalar import bucketize, percent
 from loanweave.operators.categories import rate_by_band, rate_by_bin, value_counts
 from loanweave.operators.distributions import histogram
@@ -37,7 +38,7 @@ def _labelled(spark: SparkSession, data_dir: str, per_client: DataFrame) -> Data
 def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of status codes among outside credits, their months, and earlier applications."""
     tables = load_tables(spark, data_dir, STATUS_COLUMNS)
-    counts = {name: value_counts(tables[name], column) for name, column in STATUS_COLUMNS.items()}
+    counts = map_concurrently(spark, lambda name: value_counts(tables[name], STATUS_COLUMNS[name]), tables)
     return stack_tables(counts, "table_name").withColumnRenamed("value", "status_value")
 
 

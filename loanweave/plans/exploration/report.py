@@ -61,7 +61,7 @@ _HEADLINES = {
 
 
 def _store(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str) -> dict[str, DataFrame]:
-    return dict(zip(reports, map_concurrently(spark, lambda name: write_table(reports[name](), folder, name), reports)))
+    return map_concurrently(spark, lambda name: write_table(reports[name](), folder, name), reports)
 
 
 def explore_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -54,5 +54,5 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def employment_sentinel_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's employment length after the repair, which keeps a 1,000-year job out of models."""
     splits = read_splits(spark, data_dir)
-    repaired = stack_splits(dict(zip(splits, map_concurrently(spark, repair_employment, splits.values()))))
+    repaired = stack_splits(map_concurrently(spark, lambda split: repair_employment(splits[split]), splits))
     return repaired.select(SPLIT, CLIENT, "days_employed", "employed_years", EMPLOYMENT_FLAG)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanweave.functions import sql_text
 from loanweave.operators import correlation, distributions
 from loanweave.operators.columns import feature_cells, name_at, to_long, with_expressions
-from loanweave.operators.sizing import lookup_table
+from loanweave.operators.sizing import computed_once
 from loanweave.plans.applicants import Splits, map_splits, read_split, read_splits, stack_splits, write_splits
 from loanweave.plans.features.application import APPLICATION_FEATURES
 from loanweave.plans.preparation.policy import CLEANING
@@ -60,7 +60,8 @@ def winsorize_numeric(spark: SparkSession, data_dir: str, output_dir: str | None
     splits = read_splits(spark, data_dir)
     features = CLEANING.clippable(splits["train"])
     clipped = map_splits(Winsorizer.fit(splits["train"], features, *CLEANING.clip_quantiles).transform, splits)
-    return _feature_values(write_splits(spark, clipped, output_dir or new_folder(spark, "clipped"), "clipped"), features)
+    stored = write_splits(spark, clipped, output_dir or new_folder(spark, "clipped"), "clipped")
+    return _feature_values(stored, features)
 
 
 def clip_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +76,8 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = CLEANING.text_features(splits["train"])
     encoder = CategoryEncoder.fit(splits["train"], columns, CLIENT, CLEANING.max_labels)
     encoded = encoder.transform(stack_splits(splits).select(SPLIT, CLIENT, *columns))
-    flags = sql_text.array(
-        sql_text.quote(flag) if flag in encoded.columns else "int(NULL)" for flag in (f"{name}_missing" for name in columns)
-    )
+    flag_names = [f"{name}_missing" for name in columns]
+    flags = sql_text.array(sql_text.quote(name) if name in encoded.columns else "int(NULL)" for name in flag_names)
     cells = to_long(with_expressions(encoded, {"flags": flags}), columns, [SPLIT, CLIENT, "flags"])
     return cells.select(
         SPLIT,
@@ -99,7 +99,7 @@ def prune_collinear(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store both splits without the weaker member of each collinear pair, and list every verdict."""
     splits = read_splits(spark, data_dir)
     train = splits["train"]
-    verdicts = lookup_table(
+    verdicts = computed_once(
         correlation.collinearity_verdicts(train, CLEANING.numeric_features(train), LABEL, CLEANING.collinear_above)
     )
     dropped = [row.feature for row in verdicts.where("dropped").collect()]

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanweave.concurrency import run_concurrently
 from loanweave.modelling import importance, shapley
-from loanweave.modelling.trees import NODE_TABLE
+from loanweave.modelling.trees import NODE_TABLE, TreeModel
 from loanweave.plans.applicants import read_split
 from loanweave.plans.evaluation.backtest import best_fold
 from loanweave.plans.scoring.predictions import stored_models
@@ -23,21 +24,29 @@ def importance_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.importance_stability(read_table(spark, data_dir, NODE_TABLE))
 
 
+def _best_fold_model(spark: SparkSession, data_dir: str) -> tuple[int, TreeModel]:
+    found = run_concurrently(
+        spark, {"fold": lambda: best_fold(spark, data_dir), "models": lambda: stored_models(spark, data_dir)}
+    )
+    return found["fold"], found["models"][found["fold"]]
+
+
 def shapley_attributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return each labelled applicant's log-odds under the best fold model, split by feature."""
-    fold = best_fold(spark, data_dir)
-    attributed = shapley.attributions(read_split(spark, data_dir, "train"), stored_models(spark, data_dir)[fold], CLIENT)
-    table = attributed.select(CLIENT, "feature", F.lit(fold).alias("fold"), "feature_value", "attribution", "base_value")
+    fold, model = _best_fold_model(spark, data_dir)
+    table = shapley.attributions(read_split(spark, data_dir, "train"), model, CLIENT).select(
+        CLIENT, "feature", F.lit(fold).alias("fold"), "feature_value", "attribution", "base_value"
+    )
     return write_table(table, output_dir or new_folder(spark, "attributions"), "attributions")
 
 
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by how far they move the best fold model's predictions on average."""
-    model = stored_models(spark, data_dir)[best_fold(spark, data_dir)]
+    _, model = _best_fold_model(spark, data_dir)
     return shapley.attribution_importance(shapley.attributions(read_split(spark, data_dir, "train"), model, CLIENT))
 
 
 def applicant_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new applicant, the factors that raise or lower their score most, with the rest summed."""
-    model = stored_models(spark, data_dir)[best_fold(spark, data_dir)]
+    _, model = _best_fold_model(spark, data_dir)
     return shapley.explain_rows(read_split(spark, data_dir, "test"), model, CLIENT)

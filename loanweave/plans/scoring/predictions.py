@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanweave.modelling.scoring import mean_probability
-from loanweave.modelling.stopping import METRICS, best_rounds, metrics_by_round
+from loanweave.modelling.replay import metrics_by_round
+from loanweave.modelling.scoring import mean_probability, out_of_fold_probability
+from loanweave.modelling.stopping import METRICS, best_rounds
 from loanweave.modelling.trees import FULL_MODEL, NODE_TABLE, TreeModel, fold_models, load_models
 from loanweave.modelling.validation import Budget
 from loanweave.operators.calibration import Calibrator
@@ -18,6 +19,7 @@ from loanweave.sources.scratch import new_folder
 from loanweave.sources.tables import read_table, write_table, write_tables
 
 PREDICTION = "predicted_proba"
+OOF_PREDICTIONS = "oof_predictions"
 
 
 def stored_models(spark: SparkSession, folder: str) -> dict[int, TreeModel]:
@@ -33,6 +35,12 @@ def _with_both_scores(applicants: DataFrame, models: Mapping[int, TreeModel]) ->
     )
 
 
+def store_oof_predictions(train: DataFrame, models: Mapping[int, TreeModel], output_dir: str) -> DataFrame:
+    """Score rows that carry their `fold` with the model that held them out, and overwrite oof_predictions."""
+    scored = train.select(CLIENT, LABEL, "fold", out_of_fold_probability(models).alias(PREDICTION))
+    return write_table(scored, output_dir, OOF_PREDICTIONS)
+
+
 def store_test_predictions(
     applicants: DataFrame, models: Mapping[int, TreeModel], calibrator: Calibrator, output_dir: str
 ) -> DataFrame:
@@ -56,8 +64,8 @@ def store_test_predictions(
 def export_calibrated_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score all new applicants, calibrate the scores on the backtest, and store the prediction tables."""
     calibrator = Calibrator.fit(read_backtest(spark, data_dir), LABEL, RELEASED_SCORE)
-    folder = output_dir or new_folder(spark, "predictions")
-    return store_test_predictions(read_split(spark, data_dir, "test"), stored_models(spark, data_dir), calibrator, folder)
+    applicants, models = read_split(spark, data_dir, "test"), stored_models(spark, data_dir)
+    return store_test_predictions(applicants, models, calibrator, output_dir or new_folder(spark, "predictions"))
 
 
 def ensemble_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,16 +33,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Size and age of a file or folder, to tell later whether it was replaced."""
-    system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    return {
-        "path": path,
-        "bytes": summary.getLength(),
-        "files": summary.getFileCount(),
-        "modified": system.getFileStatus(location).getModificationTime(),
-    }
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths exist and lead to the same file or folder."""
+    located = [_locate(spark, path) for path in (first, second)]
+    resolved = [system.resolvePath(location).toString() for system, location in located if system.exists(location)]
+    return len(resolved) == 2 and resolved[0] == resolved[1]
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> int | None:
+    """A checksum of the names, sizes and ages of the files at or below the paths, None if one is absent.
+
+    It changes when a file is added, replaced or lost. No content is read.
+    """
+    if not all(exists(spark, path) for path in paths):
+        return None
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -64,8 +64,7 @@ def load_tables(
     """Several tables by name; `columns` limits some of them to a subset of their columns."""
     paths = find_tables(spark, folder, names, optional)
     subsets = columns or {}
-    frames = map_concurrently(spark, lambda name: _read(spark, name, paths[name], subsets.get(name)), paths)
-    return dict(zip(paths, frames))
+    return map_concurrently(spark, lambda name: _read(spark, name, paths[name], subsets.get(name)), paths)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -83,8 +82,7 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Overwrite several Parquet tables side by side and return the stored copies."""
-    stored = map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
-    return dict(zip(tables, stored))
+    return map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
