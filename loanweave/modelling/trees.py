@@ -46,12 +46,21 @@ class Node(NamedTuple):
 Tree = Mapping[int, Node]
 
 
-def _leaf_values(tree: Tree, columns: Columns, position: int = 1) -> np.ndarray | float:
-    node = tree[position]
-    if node.feature is None:
-        return node.node_value
-    left, right = (_leaf_values(tree, columns, child) for child in (2 * position, 2 * position + 1))
-    return np.where(node.goes_left(columns), left, right)
+def _leaf_values(tree: Tree, columns: Columns) -> np.ndarray:
+    """The value of the leaf that each row reaches. Rows carry small leaf numbers, which numpy handles fastest."""
+    values: list[float] = []
+    leaf_number = np.min_scalar_type(len(tree)).type
+
+    def reached(position: int) -> np.ndarray:
+        node = tree[position]
+        if node.feature is None:
+            values.append(node.node_value)
+            return leaf_number(len(values) - 1)
+        left, right = reached(2 * position), reached(2 * position + 1)
+        return right - node.goes_left(columns) * (right - left)
+
+    leaves = reached(1)
+    return np.take(values, leaves)
 
 
 @dataclass(frozen=True)

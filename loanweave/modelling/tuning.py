@@ -96,9 +96,11 @@ def tune(data: TrainingSet, budget: Budget = Budget(), space: Mapping[str, Range
         return list(zip(points, cross_validate(data, candidates, replace(budget, patience=budget.search_patience))))
 
     n_opening = min(_OPENING_TRIALS, math.ceil(budget.trials / 2))
-    for trial in evaluate([propose(None) for _ in range(n_opening)]):
-        for study in studies.values():
-            study.record(*trial)
+    # Two trials at a time keep the cluster busy and bound the trees that are held and sent to tasks.
+    for first in range(0, n_opening, 2):
+        for trial in evaluate([propose(None) for _ in range(first, min(first + 2, n_opening))]):
+            for study in studies.values():
+                study.record(*trial)
     for _ in range(n_opening, budget.trials):
         trials = evaluate([propose(study.best_point) for study in studies.values()])
         for study, trial in zip(studies.values(), trials):

@@ -66,10 +66,12 @@ def to_long(
     This explodes one array rather than calling `unpivot`, which compiles a projection per column.
     """
     packed = df.selectExpr(*map(quote, keep), f"{sql_text.column_array(columns, value_type)} AS _cells")
-    # The outer form stops the optimizer from building each array a second time to test its size.
-    explode = F.posexplode_outer if columns else F.posexplode
-    cells = packed.select(*map(quote, keep), explode("_cells").alias("position", "value"))
-    return cells.withColumn("column_name", name_at(columns))
+    # The outer form stops the optimizer from building each array a second time to test its size, and a position
+    # that cannot be null stops it from adding filters that keep two branches from sharing a shuffle.
+    explode = "posexplode_outer" if columns else "posexplode"
+    cells = packed.selectExpr(*map(quote, keep), f"{explode}(_cells) AS (position, value)")
+    position = F.expr("coalesce(position, 0) AS position")
+    return cells.select(*map(quote, keep), position, "value", name_at(columns).alias("column_name"))
 
 
 def feature_cells(df: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -15,17 +15,17 @@ from loanweave.functions.scalar import flag, ratio_or_zero
 from loanweave.operators.columns import name_at, to_long
 from loanweave.operators.relational import union_all
 from loanweave.operators.running import running_totals
-from loanweave.operators.sizing import computed_once
+from loanweave.operators.sizing import TableSize, computed_once
 
 _SCORE_BINS = 2**15
 
 
 def score_counts(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = (), group_rows: int | None = None
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), size: TableSize | None = None
 ) -> DataFrame:
     """Positives and negatives per distinct score, with running totals from the highest score down."""
     weights = {"positives": flag(F.col(label) == 1), "negatives": flag(F.col(label) == 0)}
-    return running_totals(df, score, weights, by, descending=True, group_rows=group_rows)
+    return running_totals(df, score, weights, by, descending=True, size=size)
 
 
 def _metrics() -> list[Column]:
@@ -41,16 +41,16 @@ def _metrics() -> list[Column]:
 
 
 def ranking_metrics(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = (), group_rows: int | None = None
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), size: TableSize | None = None
 ) -> DataFrame:
-    """Per group: n_rows, n_defaults, roc_auc and avg_precision. `group_rows` bounds a group's size."""
-    return score_counts(df, label, score, by, group_rows).groupBy(*by).agg(*_metrics())
+    """Per group: n_rows, n_defaults, roc_auc and avg_precision."""
+    return score_counts(df, label, score, by, size).groupBy(*by).agg(*_metrics())
 
 
 def metrics_by_score(df: DataFrame, label: str, scores: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """`ranking_metrics` of several score columns in one pass, marked by score_name and its position."""
     cells = to_long(df, scores, [label, *by])
-    metrics = ranking_metrics(cells, label, "value", ["position", *by], group_rows=df.count())
+    metrics = ranking_metrics(cells, label, "value", ["position", *by], TableSize.of(df, len(scores)))
     return metrics.select(name_at(scores).alias("score_name"), "*")
 
 
@@ -74,7 +74,8 @@ def approx_ranking_metrics(
         )
     )
     weights = {name: F.col(name) for name in ("positives", "negatives", "mixed")}
-    counts = running_totals(bins, "bin", weights, ["position"], descending=True, group_rows=_SCORE_BINS + 1)
+    size = TableSize(rows=(_SCORE_BINS + 1) * len(scores), group_rows=_SCORE_BINS + 1)
+    counts = running_totals(bins, "bin", weights, ["position"], descending=True, size=size)
 
     first_hit = "(running_positives - positives + 1)"
     best_precision = "try_divide(running_positives, running_positives + running_negatives - negatives)"

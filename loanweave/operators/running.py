@@ -12,22 +12,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanweave import settings
-from loanweave.operators.sizing import held_in_plan, lookup_table
+from loanweave.operators.sizing import TableSize, held_in_plan, lookup_table
 from loanweave.sources.scratch import materialize
 
-_MAX_RANGES = 20_000
-_SAMPLES_PER_RANGE = 50
+_ROWS_WORTH_SPLITTING = 50_000
+# Several ranges per task even out the way they hash to partitions.
+_RANGES_PER_TASK = 4
+_MAX_RANGES = 50_000
+_SAMPLES_PER_RANGE = 20
 
 
 def with_range_index(df: DataFrame, value: str, edges: Sequence[float], name: str) -> DataFrame:
-    """Add the number of ascending `edges` at or below `value`, found by binary search in the JVM."""
+    """Add the number of ascending `edges` at or below the non-null `value`, found by binary search in the JVM."""
     if not edges:
         return df.withColumn(name, F.lit(0))
     splits = [-math.inf, *(edge + 0.0 for edge in edges), math.inf]
     search = Bucketizer(splits=splits, inputCol="_searched", outputCol=name, handleInvalid="keep")
     # Adding zero turns -0.0 into 0.0, which the search would otherwise tell apart.
     found = search.transform(df.withColumn("_searched", F.col(value).cast("double") + 0.0))
-    return found.withColumn(name, F.col(name).cast("int")).drop("_searched")
+    return found.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0))).drop("_searched")
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -50,24 +53,27 @@ def running_totals(
     weights: Mapping[str, Column],
     by: Sequence[str] = (),
     descending: bool = False,
-    group_rows: int | None = None,
+    size: TableSize | None = None,
 ) -> DataFrame:
     """One row per group and distinct non-null number in `value`, with three sums for each weight.
 
     NAME is the sum at that value, running_NAME the sum up to and including it, and total_NAME the sum
     over the group. Equal values are merged before the shuffle, so a frequent value is never a hot key.
 
-    `group_rows` is an upper bound on the rows of one group; without it `df` is counted. Groups that may
-    be too large for a task are cut into value ranges, which are summed separately and then offset.
+    If a group may be more than one task's share of the work, all groups are cut into value ranges, which are
+    summed separately and then offset. Without a known `size`, the table is counted.
     """
+    spark = df.sparkSession
+    size = size or TableSize.of(df)
     present = df.where(F.col(value).isNotNull())
     sums = present.groupBy(*by, value).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    limit = settings.rows_per_task(df.sparkSession)
-    if (df.count() if group_rows is None else group_rows) <= limit:
+    fair_share = max(size.rows // spark.sparkContext.defaultParallelism, _ROWS_WORTH_SPLITTING)
+    task_rows = min(fair_share, settings.rows_per_task(spark))
+    if size.group_rows <= task_rows:
         return _accumulate(sums, value, list(weights), by, descending)
 
-    sums = materialize(sums, "value-sums")
-    ranged = with_range_index(sums, value, _range_edges(sums, value, limit), "_range")
+    n_ranges = min(_RANGES_PER_TASK * math.ceil(size.rows / task_rows), _MAX_RANGES)
+    ranged = with_range_index(sums, value, _range_edges(present, value, size.rows, n_ranges), "_range")
     return _accumulate_ranges(ranged, value, list(weights), by, descending)
 
 
@@ -87,17 +93,19 @@ def _accumulate(
 def _accumulate_ranges(
     ranged: DataFrame, value: str, weights: Sequence[str], by: Sequence[str], descending: bool
 ) -> DataFrame:
-    piece = ["_range", *by]
-    per_range = ranged.groupBy(piece).agg(*(F.sum(name).alias(name) for name in weights))
-    offsets = _accumulate(per_range, "_range", weights, by, descending).select(
-        F.struct(piece).alias("_piece"),
+    """Both branches read the same shuffle, and the offsets join on the keys that the window sorted by."""
+    # Structs compare null fields as equal, so a null group joins like any other.
+    pieces = ranged.select("_range", F.struct(*by).alias("_group"), value, *weights)
+    piece = ["_range", "_group"]
+    per_piece = pieces.groupBy(piece).agg(*(F.sum(name).alias(name) for name in weights))
+    offsets = _accumulate(per_piece, "_range", weights, ["_group"], descending).select(
+        *piece,
         *((F.col(f"running_{name}") - F.col(name)).alias(f"_before_{name}") for name in weights),
         *(F.col(f"total_{name}").alias(f"_all_{name}") for name in weights),
     )
-    within = _accumulate(ranged, value, weights, piece, descending)
-    # Structs compare null fields as equal, so a null group joins like any other.
-    return within.join(lookup_table(offsets), F.struct(piece) == F.col("_piece")).select(
-        *by,
+    within = _accumulate(pieces, value, weights, piece, descending)
+    return within.join(offsets.hint("merge"), piece).select(
+        "_group.*",
         value,
         *weights,
         *((F.col(f"_before_{name}") + F.col(f"running_{name}")).alias(f"running_{name}") for name in weights),
@@ -105,14 +113,9 @@ def _accumulate_ranges(
     )
 
 
-def _range_edges(sums: DataFrame, value: str, rows_per_range: int) -> list[float]:
+def _range_edges(df: DataFrame, value: str, n_rows: int, n_ranges: int) -> list[float]:
     """Edges of ranges with about equal rows. They come from a bounded sample and affect only balance."""
-    n_rows = sums.count()
-    if n_rows <= rows_per_range:
-        return []
-    cores = sums.sparkSession.sparkContext.defaultParallelism
-    n_ranges = min(max(math.ceil(n_rows / rows_per_range), 4 * cores), _MAX_RANGES)
     fraction = min(1.0, n_ranges * _SAMPLES_PER_RANGE / n_rows)
-    drawn = sums.select(F.col(value).cast("double")).sample(fraction=fraction, seed=0).toArrow()[0].to_numpy()
+    drawn = df.select(F.col(value).cast("double")).sample(fraction=fraction, seed=0).toArrow()[0].to_numpy()
     ordered = np.sort(drawn[np.isfinite(drawn)])
     return np.unique(ordered[:: max(1, len(ordered) // n_ranges)]).tolist()

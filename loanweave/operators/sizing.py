@@ -1,6 +1,7 @@
 """Physical choices that depend on a measured size."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,19 @@ from loanweave.sources.scratch import materialize
 _CELLS_WORTH_A_TASK = 250_000
 
 
+class TableSize(NamedTuple):
+    """Upper bounds on the rows of a table and of its largest group."""
+
+    rows: int
+    group_rows: int
+
+    @classmethod
+    def of(cls, df: DataFrame, groups_per_row: int = 1) -> "TableSize":
+        """The size of `df`, or of its long form in which each row adds one cell to that many groups."""
+        n_rows = df.count()
+        return cls(n_rows * groups_per_row, n_rows)
+
+
 def held_in_plan(summary: DataFrame) -> DataFrame | None:
     """A narrow summary as literal rows, or None if it has more rows than the broadcast limit."""
     spark = summary.sparkSession

@@ -10,7 +10,6 @@ from loanweave.sources.schemas import CLIENT, CREDIT, HISTORY_TABLES, LOAN
 from loanweave.sources.tables import load_tables
 
 HISTORY_KEYS = (CLIENT, LOAN, CREDIT)
-QUANTILE_RANK_ERROR = 0.001
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def approx_history_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def quantiles(table: DataFrame) -> DataFrame:
         columns = column_names(table, "numeric", exclude=column_names(table, prefix="sk_id_"))
-        return approx_quantiles(table, columns, PROFILE_PERCENTS, QUANTILE_RANK_ERROR)
+        return approx_quantiles(table, columns, PROFILE_PERCENTS)
 
     tables = load_tables(spark, data_dir, HISTORY_TABLES)
     return relational.stack_tables({name: quantiles(table) for name, table in tables.items()}, "table_name")

@@ -3,10 +3,13 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from loanweave.functions.sql_text import quote
 from loanweave.sources.schemas import to_ddl
 
+LARGE_FILE_BYTES = 64 * 2**20
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -26,37 +29,45 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    column_types: Mapping[str, str] | None = None,
-    columns: Sequence[str] | None = None,
-    line_breaks: bool = True,
+    spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, with lower-case column names.
 
     Columns are matched to `column_types` by name and the types of the others are inferred. A value that
-    does not fit its type fails the job rather than turning into null. A file whose text may hold line
-    breaks cannot be split between tasks: deliver large tables as many files, or pass `line_breaks=False`.
-    Tables of numbers alone are always split.
+    does not fit its type fails the job rather than turning into null.
     """
     declared = column_types or {}
-    header = _reader(spark, line_breaks=False).csv(path).columns
+    header = _reader(spark, whole_files=False).csv(path).columns
     types = {name.lower(): declared.get(name.lower(), "string") for name in header}
     wanted = [name.lower() for name in columns] if columns else list(types)
+    whole_files = "string" in types.values() and not _should_split(spark, path)
 
     def scan() -> DataFrame:
-        reader = _reader(spark, line_breaks and "string" in types.values())
-        return reader.schema(to_ddl(dict(zip(header, types.values())))).csv(path).toDF(*types)
+        schema = to_ddl(dict(zip(header, types.values())))
+        return _reader(spark, whole_files).schema(schema).csv(path).toDF(*types)
 
     if unknown := [name for name in wanted if name not in declared]:
         types.update(_infer_types(scan(), unknown))
     return scan().selectExpr(*map(quote, wanted))
 
 
-def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large and no field holds a line break, so that tasks can start at any line.
+
+    A field with a line break leaves a line with an odd number of quotes. Looking for one is a parallel
+    scan that costs a fraction of the parsing; small files are simply read whole.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(n_quotes % 2 == 1).isEmpty()
+
+
+def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
     return spark.read.options(
         **_DIALECT,
-        multiLine=line_breaks,
+        multiLine=whole_files,
         mode="FAILFAST",
         enforceSchema=False,
         positiveInf="inf",

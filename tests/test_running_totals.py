@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,13 @@ def test_running_totals_with_a_hot_value_and_a_null_group(spark, either_plan, de
     assert {key: (row.w, row.running_w, row.total_w) for key, row in result.items()} == expected
 
 
-def test_a_large_group_is_never_sorted_in_one_task(spark, small_limits):
-    spark.conf.set(settings.BROADCAST_ROWS, 1000)
-    plan = plan_of(running_totals(spark.range(1000), "id", {"rows": F.lit(1)}))
-    assert "SinglePartition" not in plan
-    assert "hashpartitioning(_range" in plan
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_a_large_group_is_sorted_in_ranges_and_its_input_read_once(spark, small_limits, by):
+    totals = running_totals(spark.range(1000).selectExpr("id * 7 AS x", "id % 2 AS g"), "x", {"rows": F.lit(1)}, by)
+    totals.collect()
+    plan = plan_of(totals).partition("== Initial Plan ==")[0]
+    assert re.findall(r"windowspecdefinition\((\w+)[^)]*x#", plan) == ["_range"]
+    assert plan.count("Range (0, 1000") == 1
 
 
 def test_range_index_counts_the_edges_reached(spark):

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from loanweave.operators.narrowing import narrow_types
 from loanweave.plans.datasets.storage import narrow_column_types
-from loanweave.sources import files
+from loanweave.sources import csv_files, files
 from loanweave.sources.csv_files import read_csv, write_csv
 from loanweave.sources.schemas import COLUMN_TYPES, RAW_TABLES, to_ddl
 from loanweave.sources.scratch import shared_folder
@@ -43,7 +44,9 @@ TEXTS = [
 NUMBERS = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, math.inf, -math.inf, None]
 
 
-def test_csv_round_trip_changes_no_value(spark, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [csv_files.LARGE_FILE_BYTES, 0])
+def test_csv_round_trip_changes_no_value(spark, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
     types = {"first": "string", "id": "bigint", "amount": "double", "last": "string"}
     data = [(text, 2**62 + at, NUMBERS[at % len(NUMBERS)], text) for at, text in enumerate([*TEXTS, None])]
     table = small_table(spark, data + data[:2], to_ddl(types))
@@ -51,6 +54,15 @@ def test_csv_round_trip_changes_no_value(spark, tmp_path):
     assert rows(read_csv(spark, str(tmp_path / "table"), types)) == rows(table)
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('a "quoted", text', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, text, is_split):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2**20)
+    write_csv(spark.range(600_000, numPartitions=1).withColumn("note", F.lit(text)), str(tmp_path / "table"))
+    table = read_csv(spark, str(tmp_path / "table"), {"id": "bigint", "note": "string"})
+    assert (table.rdd.getNumPartitions() > 1) == is_split
+    assert rows(table.groupBy("note").count()) == [(text, 600_000)]
+
+
 def test_csv_columns_are_matched_by_name_and_unknown_ones_inferred(spark, tmp_path):
     (tmp_path / "Bureau_Balance.csv").write_bytes(
         b"STATUS,SK_ID_BUREAU,SMALL,BIG,RATE,CODE,NOTHING\r\n0,1,-5,3000000000,inf,007,\r\n1,2,,4,1.5e3,12,\r\n"
