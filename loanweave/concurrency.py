@@ -1,8 +1,8 @@
 """Submit independent Spark jobs side by side, so that one job's last tasks do not idle the cluster."""
 
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,6 +25,6 @@ def map_concurrently(
         pool.shutdown(cancel_futures=True)
 
 
-def run_concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run named actions side by side and return their results under the same names."""
-    return map_concurrently(spark, lambda name: actions[name](), actions)
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions side by side and return their results in the same order."""
+    return list(map_concurrently(spark, lambda at: actions[at](), range(len(actions))).values())

@@ -42,6 +42,11 @@ def is_finite(expression: str) -> str:
     return f"abs(double({expression})) < {number(math.inf)}"
 
 
+def nan_as_null(expression: str) -> str:
+    """A number as a double, with null in place of NaN, which Spark would treat as larger than anything."""
+    return f"nanvl(double({expression}), NULL)"
+
+
 def flag(condition: str) -> str:
     """1 where the condition holds, 0 where it is false or null."""
     return f"IF({condition}, 1, 0)"

@@ -4,6 +4,7 @@ Both studies open with the same random trials, which are cross-validated once an
 After that each study tries random neighbours of its own best trial.
 """
 
+import logging
 import math
 import random
 from collections.abc import Mapping, Sequence
@@ -17,9 +18,12 @@ from loanweave.modelling.stopping import METRICS
 from loanweave.modelling.validation import Budget, CrossValidation, cross_validate
 from loanweave.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 _OPENING_TRIALS = 10
 _NEIGHBOUR_DISTANCE = 0.15
 
+# The parameter columns of the trial table.
 _PARAMETER_TYPES = {
     "learning_rate": "double",
     "num_leaves": "int",
@@ -50,6 +54,7 @@ class Range:
         return self.low + share * (self.high - self.low)
 
 
+# The range that is searched for each parameter.
 SEARCH_SPACE = {
     "learning_rate": Range(0.01, 0.1, logarithmic=True),
     "num_leaves": Range(20, 150),
@@ -76,6 +81,7 @@ class Study:
     def record(self, point: Point, validation: CrossValidation) -> None:
         """Add a trial, keeping its trees only if it is the best so far."""
         value = validation.mean(self.metric)
+        log.info("Study %s, trial %d: %s with %s", self.metric, len(self.trials), value, validation.params)
         self.trials.append((validation.params, value))
         if value is not None and (self.best is None or value > self.best.mean(self.metric)):
             self.best, self.best_point = validation, point

@@ -12,6 +12,7 @@ from loanweave.operators.relational import rows_per_key
 from loanweave.operators.running import with_rank
 from loanweave.sources.tables import small_table
 
+# The most distinct values of a low-cardinality column.
 FEW_CATEGORIES = 4
 
 

@@ -17,6 +17,7 @@ from loanweave.operators.columns import column_list, name_at, to_long
 from loanweave.operators.relational import report_rank, union_all
 from loanweave.operators.sizing import computed_once
 
+# The absolute correlation above which two columns say nearly the same.
 NEAR_COPY = 0.95
 # Correlations that agree to this many decimals count as equal, so that rounding noise decides nothing.
 TIE_DECIMALS = 9

@@ -17,7 +17,9 @@ from loanweave.operators.sizing import lookup_table
 
 PROFILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
+# The absolute skew above which each grade starts.
 _SKEW_GRADES = {5.0: "high", 2.0: "moderate"}
+# How many times its 99% quantile a maximum must be to be extreme, and an extreme its bound to be significant.
 _EXTREME_FACTOR = 10
 _SIGNIFICANT_FACTOR = 3
 # Beyond this many bandwidths the Gaussian kernel is below 1e-31 of its peak.

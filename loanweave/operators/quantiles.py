@@ -31,7 +31,7 @@ def exact_quantiles(
     so that the second one shuffles only the distinct values inside the brackets.
     """
     size = TableSize.of(df, len(columns))
-    cells = to_long(spread(select_columns(df, columns), len(columns), size.group_rows), columns)
+    cells = to_long(spread(select_columns(df, columns), len(columns), size), columns)
     values = cells.where("value IS NOT NULL AND NOT isnan(value)")
     counts = is_finite("value") if finite_only else F.lit(True)
     if size.group_rows <= settings.rows_per_task(df.sparkSession):
@@ -119,5 +119,5 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[i
     return (
         sketches.selectExpr("*", f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL) AS found")
         .select("*", F.posexplode(F.lit(list(percents))).alias("point", "quantile_pct"))
-        .selectExpr("column_name", "quantile_pct", "n_values", "found[point] AS estimate")
+        .selectExpr("column_name", "quantile_pct", "n_values", "get(found, point) AS estimate")
     )

@@ -71,7 +71,7 @@ def bridge_join(leaf: DataFrame, bridge: DataFrame, link: str, key: str) -> Data
 
     Aggregate `leaf` per link first: the join then has no hot link and moves far fewer rows.
     """
-    return leaf.join(bridge.select(link, key).distinct(), link)
+    return leaf.join(bridge.select(link, key).distinct().hint("merge"), link)
 
 
 def attach_features(

@@ -111,9 +111,10 @@ class Rollup:
         return list(dict.fromkeys(total for feature in self.features.values() for total in feature.totals))
 
     def with_signals(self, rows: DataFrame) -> DataFrame:
-        """The rows with their signals appended, computed in double precision even from narrowed input."""
-        floats = {name: f"double({quote(name)})" for name, dtype in rows.dtypes if dtype == "float"}
-        return with_expressions(with_expressions(rows, floats) if floats else rows, self.signals)
+        """The rows with their signals appended. Narrowed input is widened first, and NaN counts as a gap."""
+        reals = [name for name, column_type in rows.dtypes if column_type in ("float", "double")]
+        widened = with_expressions(rows, {name: sql_text.nan_as_null(quote(name)) for name in reals})
+        return with_expressions(widened, self.signals)
 
     def totals(self, rows: DataFrame, per: str | None = None) -> DataFrame:
         """The totals of each non-null key, or of each value of the finer key `per`."""

@@ -15,6 +15,7 @@ from loanweave import settings
 from loanweave.operators.sizing import TableSize, held_in_plan, lookup_table
 from loanweave.sources.scratch import materialize
 
+_SHORT_LIST_ROWS = 10_000
 _ROWS_WORTH_SPLITTING = 50_000
 # Several ranges per task even out the way they hash to partitions.
 _RANGES_PER_TASK = 4
@@ -34,8 +35,8 @@ def with_range_index(df: DataFrame, value: str, edges: Sequence[float], name: st
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number the narrow rows of a table of any size from 1, in the given total order."""
-    if (small := held_in_plan(df)) is not None:
+    """Number the rows of a table of any size from 1, in the given total order."""
+    if (small := held_in_plan(df, _SHORT_LIST_ROWS)) is not None:
         return small.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
     # Partition numbers and row ids differ between attempts, so they are stored before they are used.

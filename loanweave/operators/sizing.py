@@ -10,25 +10,28 @@ from loanweave import settings
 from loanweave.sources.scratch import materialize
 
 _CELLS_WORTH_A_TASK = 250_000
+_TOLERATED_IMBALANCE = 3
 
 
 class TableSize(NamedTuple):
-    """Upper bounds on the rows of a table and of its largest group."""
+    """Upper bounds on the rows of a table and of its largest group, and its fullest partition's share."""
 
     rows: int
     group_rows: int
+    partition_share: float = 0.0
 
     @classmethod
     def of(cls, df: DataFrame, groups_per_row: int = 1) -> "TableSize":
         """The size of `df`, or of its long form in which each row adds one cell to that many groups."""
-        n_rows = df.count()
-        return cls(n_rows * groups_per_row, n_rows)
+        partitions = df.select(F.spark_partition_id().alias("part")).groupBy("part").count()
+        n_rows, fullest = partitions.selectExpr("coalesce(sum(count), 0)", "max(count)").first()
+        return cls(n_rows * groups_per_row, n_rows, fullest / n_rows if n_rows else 0.0)
 
 
-def held_in_plan(summary: DataFrame) -> DataFrame | None:
-    """A narrow summary as literal rows, or None if it has more rows than the broadcast limit."""
+def held_in_plan(summary: DataFrame, max_rows: float = math.inf) -> DataFrame | None:
+    """A summary as literal rows, or None if it has more than `max_rows` or the broadcast limit."""
     spark = summary.sparkSession
-    limit = settings.broadcast_rows(spark)
+    limit = min(settings.broadcast_rows(spark), max_rows)
     rows = summary.limit(limit + 1).toArrow()
     return spark.createDataFrame(rows, summary.schema) if rows.num_rows <= limit else None
 
@@ -45,13 +48,12 @@ def lookup_table(summary: DataFrame) -> DataFrame:
     return materialize(summary, "lookup") if small is None else F.broadcast(small)
 
 
-def spread(df: DataFrame, cells_per_row: int, n_rows: int | None = None) -> DataFrame:
-    """Share a small table between the cores before work that makes many cells from each row.
+def spread(df: DataFrame, cells_per_row: int, size: TableSize | None = None) -> DataFrame:
+    """Share a table between the cores before work that makes many cells from each row.
 
-    A table of one row group would otherwise keep a single core busy. Large tables already have enough
-    partitions and are never shuffled here.
+    It is shuffled only if its partitions would leave most cores idle, as a file of one row group does.
     """
-    spark = df.sparkSession
-    n_rows = df.count() if n_rows is None else n_rows
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows * cells_per_row / _CELLS_WORTH_A_TASK))
-    return df.repartition(tasks) if tasks > 1 and n_rows <= settings.rows_per_task(spark) else df
+    size = size or TableSize.of(df)
+    worthwhile = math.ceil(size.group_rows * cells_per_row / _CELLS_WORTH_A_TASK)
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, worthwhile)
+    return df.repartition(tasks) if size.partition_share * tasks > _TOLERATED_IMBALANCE else df

@@ -50,15 +50,12 @@ def sample_related_tables(
     tables = load_tables(spark, data_dir)
     train_name, test_name = APPLICATION_TABLES.values()
     children = {name: tables[name] for name in _ROW_COUNT_COLUMNS}
-    drawn = run_concurrently(
+    (train, history), test = run_concurrently(
         spark,
-        {
-            "train": lambda: sample_related(tables[train_name], children, CLIENT, fraction),
-            "test": lambda: sample_rows(tables[test_name], CLIENT, fraction),
-        },
+        lambda: sample_related(tables[train_name], children, CLIENT, fraction),
+        lambda: sample_rows(tables[test_name], CLIENT, fraction),
     )
-    train, history = drawn["train"]
-    sample = tables | history | {train_name: train, test_name: drawn["test"]}
+    sample = tables | history | {train_name: train, test_name: test}
     stored = write_tables(spark, sample, folder)
 
     applicants = stack_splits({split: stored[name] for split, name in APPLICATION_TABLES.items()})

@@ -11,6 +11,7 @@ from loanweave.plans.applicants import numeric_features, read_split
 from loanweave.plans.features.application import DAYS_PER_YEAR
 from loanweave.sources.schemas import CLIENT, FLAG_PREFIX, LABEL
 
+# The money and time columns whose distributions are compared between the classes.
 HISTOGRAM_COLUMNS = (
     "amt_income_total",
     "amt_credit",
@@ -21,6 +22,7 @@ HISTOGRAM_COLUMNS = (
     "days_registration",
     "days_id_publish",
 )
+# The text columns whose categories are compared by default rate.
 CATEGORY_COLUMNS = (
     "name_contract_type",
     "code_gender",

@@ -16,6 +16,7 @@ from loanweave.sources.schemas import CLIENT, LABEL
 from loanweave.sources.scratch import materialize
 from loanweave.sources.tables import load_tables, read_table, small_table
 
+# The column that holds the status in each table.
 STATUS_COLUMNS = {
     "bureau": "credit_active",
     "bureau_balance": "status",
@@ -25,6 +26,7 @@ STATUS_COLUMNS = {
 LATENESS_GRADES = {"late": 0, "serious": 30, "critical": 90}
 # Where each band of card utilization starts.
 UTILIZATION_BANDS = {"low": -math.inf, "medium": 0.3, "high": 0.7}
+# The edges of the bands of earlier applications per client.
 APPLICATION_COUNT_EDGES = (0, 1, 3, 5, 10, 50)
 LATE_SHARE_BANDS = 10
 MAX_CHARTED_DELAY = 30

@@ -23,6 +23,7 @@ from loanweave.sources.schemas import APPLICATION_TABLES, CLIENT, CREDIT, HISTOR
 from loanweave.sources.scratch import checkpointed, new_folder
 from loanweave.sources.tables import load_tables, write_tables
 
+# The derived features whose shapes are inspected.
 DENSITY_FEATURES = (
     "credit_income_ratio",
     "annuity_income_ratio",

@@ -25,10 +25,8 @@ def importance_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best_fold_model(spark: SparkSession, data_dir: str) -> tuple[int, TreeModel]:
-    found = run_concurrently(
-        spark, {"fold": lambda: best_fold(spark, data_dir), "models": lambda: stored_models(spark, data_dir)}
-    )
-    return found["fold"], found["models"][found["fold"]]
+    fold, models = run_concurrently(spark, lambda: best_fold(spark, data_dir), lambda: stored_models(spark, data_dir))
+    return fold, models[fold]
 
 
 def shapley_attributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanweave.functions.sql_text import is_finite, number, quote
+from loanweave.functions.sql_text import is_finite, nan_as_null, number, quote
 from loanweave.operators.categories import categorical_summary
 from loanweave.operators.columns import column_measures, select_columns, with_expressions
 from loanweave.operators.quantiles import exact_quantiles, medians
@@ -15,12 +15,9 @@ from loanweave.operators.quantiles import exact_quantiles, medians
 NO_CATEGORY = "missing"
 
 
-def _filled(column: str, fill: float | None) -> str:
-    return f"coalesce(nanvl(double({quote(column)}), NULL), {number(fill)})"
-
-
 def _fill_gaps(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
-    return with_expressions(df, {column: _filled(column, fill) for column, fill in fills.items()})
+    filled = {name: f"coalesce({nan_as_null(quote(name))}, {number(fill)})" for name, fill in fills.items()}
+    return with_expressions(df, filled)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,8 @@ midway is never seen, and a delivery that is offered again is recognized and ski
 
 import logging
 import uuid
-from typing import Any
+from bisect import bisect_left
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,17 @@ log = logging.getLogger(__name__)
 
 # Beyond this many folders the table is rewritten into one, which keeps reading it cheap.
 MAX_PARTS = 16
+_MAX_VERSIONS = 10**9
+
+
+@dataclass(frozen=True)
+class _Version:
+    """The table's folders from oldest to newest, and the last sequence number merged from each source."""
+
+    number: int = 0
+    parts: list[str] = field(default_factory=list)
+    schema: str = ""
+    merged: dict[str, int] = field(default_factory=dict)
 
 
 class FeatureTable:
@@ -34,61 +46,61 @@ class FeatureTable:
     def read(self) -> DataFrame:
         """The key and features, and the merge_action of the latest delivery: inserted, updated or unchanged."""
         version = self._newest_version()
-        if not version["parts"]:
+        if not version.parts:
             raise FileNotFoundError(f"Nothing has been merged into {self.folder} yet")
-        action = F.when(F.col("version") == version["number"], F.col("merge_action")).otherwise("unchanged")
+        action = F.when(F.col("version") == version.number, F.col("merge_action")).otherwise("unchanged")
         return self._current_rows(version).select(self.rollup.key, *self.rollup.features, action.alias("merge_action"))
 
-    def merge(self, totals: DataFrame, source: str, sequence: int = 0) -> bool:
-        """Add one delivery's totals per key, unless the table has them already; says whether it did.
+    def merge(self, totals: DataFrame, source: str, sequence: int = 0) -> None:
+        """Add one delivery's totals per key, unless the table has them already.
 
         A delivery is identified by its `source` and a `sequence` number that grows within the source.
         """
-        version = self._newest_version()
-        if version["merged"].get(source, -1) >= sequence:
+        earlier = self._newest_version()
+        if earlier.merged.get(source, -1) >= sequence:
             log.info("%s already holds delivery %s/%s", self.folder, source, sequence)
-            return False
+            return
 
         delivered = totals.persist()
         try:
-            part, schema = self._write_part(self._changed_rows(version, delivered))
+            changed = self._changed_rows(earlier, delivered)
+            parts = [*earlier.parts, self._write_part(changed)]
         finally:
             delivered.unpersist()
-        version = {
-            "number": version["number"] + 1,
-            "parts": [*version["parts"], part],
-            "schema": schema,
-            "merged": version["merged"] | {source: sequence},
-        }
-        if len(version["parts"]) > MAX_PARTS:
-            version["parts"] = [self._write_part(self._current_rows(version))[0]]
-        files.publish_json(self.spark, files.join(self.folder, "versions", f"{version['number']:012d}.json"), version)
-        return True
+        version = _Version(earlier.number + 1, parts, to_ddl(dict(changed.dtypes)), earlier.merged | {source: sequence})
+        if len(parts) > MAX_PARTS:
+            version = replace(version, parts=[self._write_part(self._current_rows(version))])
+        files.publish_json(self.spark, self._version_path(version.number), asdict(version))
 
     def unused_parts(self) -> list[str]:
         """Folders left by rewrites and stopped merges, which may be deleted while no job uses the table."""
-        parts_dir, in_use = files.join(self.folder, "parts"), self._newest_version()["parts"]
+        parts_dir, in_use = files.join(self.folder, "parts"), self._newest_version().parts
         return [files.join(parts_dir, name) for name in files.list_names(self.spark, parts_dir) if name not in in_use]
 
-    def _newest_version(self) -> dict[str, Any]:
-        versions_dir = files.join(self.folder, "versions")
-        published = [name for name in files.list_names(self.spark, versions_dir) if name.endswith(".json")]
-        if not published:
-            return {"number": 0, "parts": [], "merged": {}}
-        return files.read_json(self.spark, files.join(versions_dir, published[-1]))
+    def _version_path(self, number: int) -> str:
+        return files.join(self.folder, "versions", f"{number}.json")
+
+    def _newest_version(self) -> _Version:
+        """Versions are numbered without gaps, so a binary search replaces a listing that grows with each batch."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._version_path(number))
+
+        newest = bisect_left(range(1, _MAX_VERSIONS), True, key=is_unused)
+        return _Version(**files.read_json(self.spark, self._version_path(newest))) if newest else _Version()
 
-    def _changed_rows(self, version: dict[str, Any], delivered: DataFrame) -> DataFrame:
+    def _changed_rows(self, version: _Version, delivered: DataFrame) -> DataFrame:
         contributions = [delivered]
-        if version["parts"]:
-            concerned = restrict_to_keys(self._scan(version, version["parts"]), delivered, self.rollup.key)
+        if version.parts:
+            concerned = restrict_to_keys(self._scan(version, version.parts), delivered, self.rollup.key)
             contributions.append(self._newest_per_key(concerned).select(*delivered.columns))
         action = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("merge_action")
         merged = self.rollup.merge(union_all(contributions), action)
-        return self.rollup.with_features(merged).withColumn("version", F.lit(version["number"] + 1))
+        return self.rollup.with_features(merged).withColumn("version", F.lit(version.number + 1))
 
-    def _current_rows(self, version: dict[str, Any]) -> DataFrame:
+    def _current_rows(self, version: _Version) -> DataFrame:
         """The first folder has one row per key, so only the later, smaller ones need sorting out."""
-        base, *later = version["parts"]
+        base, *later = version.parts
         if not later:
             return self._scan(version, [base])
         changes = self._scan(version, later)
@@ -100,11 +112,11 @@ class FeatureTable:
         newest_first = Window.partitionBy(self.rollup.key).orderBy(F.desc("version"))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def _scan(self, version: dict[str, Any], parts: list[str]) -> DataFrame:
+    def _scan(self, version: _Version, parts: list[str]) -> DataFrame:
         paths = [files.join(self.folder, "parts", part) for part in parts]
-        return self.spark.read.schema(version["schema"]).parquet(*paths)
+        return self.spark.read.schema(version.schema).parquet(*paths)
 
-    def _write_part(self, rows: DataFrame) -> tuple[str, str]:
+    def _write_part(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
         rows.write.parquet(files.join(self.folder, "parts", name))
-        return name, to_ddl(dict(rows.dtypes))
+        return name

@@ -1,6 +1,7 @@
 """Hand-computed features, and the shape of the feature build."""
 
 import json
+import math
 
 from loanweave.plans.applicants import read_splits
 from loanweave.plans.features import history
@@ -42,7 +43,7 @@ def test_placeholder_and_gap_get_the_median_of_the_rest(spark):
 def test_payment_features_with_an_unpaid_instalment(spark):
     payments = small_table(
         spark,
-        [(1, -30, -25, 100, 100), (1, -60, -65, 100, 99), (1, -90, -80, 100, 50), (1, -10, None, 100, None)],
+        [(1, -30, -25, 100, 100), (1, -60, -65, 100, 99), (1, -90, -80, 100, 50), (1, -10, math.nan, 100, None)],
         "sk_id_curr int, days_instalment float, days_entry_payment float, amt_instalment float, amt_payment float",
     )
     assert rows(history.INSTALLMENTS.aggregate(payments)) == [

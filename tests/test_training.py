@@ -88,6 +88,8 @@ def test_out_of_fold_scores_match_the_reported_metrics(spark, untidy_dir, tmp_pa
         ("test", 200),
         ("train", 1200),
     ]
+    new = scores.toArrow().to_pandas().query("split == 'test'")
+    assert new[["target", "fold", "best_round"]].isna().all(axis=None)
     reported = keyed(read_table(spark, str(tmp_path), "fold_metrics"), "fold")
     assert reported[None].roc_auc > 0.65
     held_out = scores.where("split = 'train'")
@@ -114,8 +116,8 @@ def test_the_full_model_is_stored_with_its_recipe(spark, untidy_dir, tmp_path):
 
 
 def test_a_planted_leak_with_a_suspect_name_ranks_first(labelled):
-    train = labelled.selectExpr("id AS sk_id_curr", "y AS target", "a", "y * 9 AS X_SK_DPD", "noise AS status_share")
-    audit = keyed(experiments.suspect_features(train, experiments.validate_baseline(train, Budget(1))), "feature")
+    data = training_set(labelled.selectExpr("id", "y", "a", "y * 9 AS X_SK_DPD", "noise AS status_share"), "id", "y")
+    audit = keyed(experiments.suspect_features(data, experiments.validate_baseline(data, Budget(1))), "feature")
     assert set(audit) == {"X_SK_DPD", "status_share"}
     assert audit["X_SK_DPD"][1:] == (pytest.approx(1.0), 1.0, 1)
 
