@@ -76,12 +76,10 @@ def to_long(
 
 def feature_cells(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every column outside `keep` as (feature, feature_value, feature_text); nulls keep their row."""
-    texts = column_names(df, "text", exclude=keep)
-    features = texts + column_names(df, exclude=[*keep, *texts])
-    packed = with_expressions(
-        df, {"_texts": sql_text.column_array(texts, "string"), **dict.fromkeys(texts, "NULL")}
-    )
-    return to_long(packed, features, [*keep, "_texts"]).select(
+    numbers = column_names(df, "numeric", exclude=keep)
+    texts = column_names(df, exclude=[*keep, *numbers])
+    packed = with_expressions(df, {"_texts": sql_text.column_array(texts, "string"), **dict.fromkeys(texts, "NULL")})
+    return to_long(packed, texts + numbers, [*keep, "_texts"]).select(
         *keep,
         F.col("column_name").alias("feature"),
         F.col("value").alias("feature_value"),

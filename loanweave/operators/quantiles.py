@@ -1,6 +1,6 @@
 """Quantiles of many columns at once: exact without holding a column in one task, or sketched."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from loanweave.operators.running import running_totals
 from loanweave.operators.sizing import TableSize, lookup_table, spread
 from loanweave.sources.scratch import materialize
 
-_SKETCH_ACCURACY = 10_000
-# Four times the sketch's rank error, which leaves room for the two ranks around a quantile.
-_BRACKET_WIDTH = 4 / _SKETCH_ACCURACY
+# Veltkamp's splitting with this factor rounds a double to nine significant bits; it would overflow past the limit.
+_ROUNDING_FACTOR = 2.0**44 + 1
+_ROUNDING_LIMIT = 2.0**960
 # At this size the rank error stays below 0.02% in 99 of 100 cases.
 _KLL_SIZE = 16_384
 
@@ -27,19 +27,19 @@ def exact_quantiles(
     """Per column that has values: position, column_name, n_values, the named quantiles, smallest and largest.
 
     Quantile p interpolates linearly at the zero-based sorted position p·(n − 1). Nulls and NaN never count,
-    while the two extremes always include infinities. On a large table a first pass brackets each quantile,
-    so that the second one shuffles only the distinct values inside the brackets.
+    while the two extremes always include infinities. A large table is scanned twice, so that only the
+    values near a quantile have to be shuffled.
     """
     size = TableSize.of(df, len(columns))
     cells = to_long(spread(select_columns(df, columns), len(columns), size), columns)
     values = cells.where("value IS NOT NULL AND NOT isnan(value)")
-    counts = is_finite("value") if finite_only else F.lit(True)
+    weight = flag(is_finite("value")) if finite_only else F.lit(1)
     if size.group_rows <= settings.rows_per_task(df.sparkSession):
-        ranked = running_totals(values, "value", {"rows": flag(counts)}, ["position"], size=size)
+        ranked = running_totals(values, "value", {"rows": weight}, ["position"], size=size)
     else:
-        snapped = _snap_to_brackets(values, counts, sorted({0.0, *probabilities.values(), 1.0}))
-        remaining = materialize(snapped.groupBy("position", "value").count(), "bracketed-values")
-        ranked = running_totals(remaining, "value", {"rows": flag(counts) * F.col("count")}, ["position"])
+        weight = weight * F.col("count")
+        counts = _counts_exact_near(values, weight, {0.0, *probabilities.values(), 1.0})
+        ranked = running_totals(counts, "value", {"rows": weight}, ["position"])
     return ranked.groupBy("position").agg(
         name_at(columns).alias("column_name"),
         F.sum("rows").alias("n_values"),
@@ -49,9 +49,13 @@ def exact_quantiles(
     )
 
 
+def _rank_of(probability: float) -> str:
+    return f"{sql_text.number(probability)} * (total_rows - 1)"
+
+
 def _interpolate(probability: float) -> Column:
     """An aggregate over running totals. The value at rank k is the first one whose total passes k."""
-    rank = f"{sql_text.number(probability)} * (total_rows - 1)"
+    rank = _rank_of(probability)
     low, high = (
         f"min(value) FILTER (WHERE rows > 0 AND running_rows > {rounded}({rank}))" for rounded in ("floor", "ceil")
     )
@@ -63,21 +67,24 @@ def _interpolate(probability: float) -> Column:
     )
 
 
-def _snap_to_brackets(values: DataFrame, counts: Column, probabilities: Sequence[float]) -> DataFrame:
-    """Move each value that `counts` and lies outside all brackets onto the next bracket's lower edge.
+def _counts_exact_near(values: DataFrame, weight: Column, probabilities: Collection[float]) -> DataFrame:
+    """(position, value, count), with the values rounded wherever that cannot change a wanted quantile.
 
-    The order of the values is kept and those inside a bracket stay, so no wanted quantile changes.
+    Rounding keeps the order, so a histogram of rounded values shows exactly which bins hold the wanted
+    ranks. Only those bins are then counted value by value.
     """
-    sides = (-_BRACKET_WIDTH, _BRACKET_WIDTH)
-    shares = [min(max(probability + side, 0.0), 1.0) for probability in probabilities for side in sides]
-    sketch = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
-    brackets = values.where(counts).groupBy("position").agg(F.count("*").alias("n_values"), sketch.alias("edges"))
-    value, edges = F.col("value"), F.col("edges")
-    snapped = F.when(~counts | (F.col("n_values") < _SKETCH_ACCURACY), value)
-    for low in range(0, len(shares), 2):
-        snapped = snapped.when(value < edges[low], edges[low]).when(value <= edges[low + 1], value)
-    beside_edges = values.join(lookup_table(brackets), "position", "left")
-    return beside_edges.select("position", snapped.otherwise(value).alias("value"))
+    scaled = F.col("value") * _ROUNDING_FACTOR
+    rounded = F.when(F.abs("value") < _ROUNDING_LIMIT, scaled - (scaled - F.col("value"))).otherwise(F.col("value"))
+    binned = values.select("position", rounded.alias("value"), F.col("value").alias("exact"))
+    histogram = materialize(binned.groupBy("position", "value").count(), "histogram")
+    bins = running_totals(histogram, "value", {"rows": weight, "cells": F.col("count")}, ["position"])
+
+    ranks = sql_text.array(map(_rank_of, sorted(probabilities)))
+    is_wanted = F.expr(f"exists({ranks}, rank -> running_rows - rows <= ceil(rank) AND floor(rank) < running_rows)")
+    near = binned.join(lookup_table(bins.where(is_wanted).select("position", "value")), ["position", "value"])
+    exact = near.groupBy("position", F.col("exact").alias("value")).count()
+    elsewhere = bins.where(~is_wanted).selectExpr("position", "value", "cells AS count")
+    return materialize(exact.unionByName(elsewhere), "value-counts")
 
 
 def medians(df: DataFrame, columns: Sequence[str], finite_only: bool = True) -> dict[str, float | None]:

@@ -39,21 +39,27 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return first == second
 
 
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The most frequent of the keys that have more rows than one task should join.
+
+    Any key beyond these holds at most a thousandth of the rows, and is left to Spark's skew handling.
+    """
+    oversized = rows_per_key(df, key).where(F.col("n_rows") > settings.rows_per_task(df.sparkSession))
+    return [row[key] for row in oversized.orderBy(F.desc("n_rows")).limit(_MAX_HOT_KEYS).collect()]
+
+
 def restrict_to_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The rows of `child`, repeats included and unchanged, whose key occurs in `parent`.
 
-    A small parent is broadcast. Otherwise the child's most frequent oversized keys are decided one by
-    one and filtered in place, so that their rows never meet in one task; all other rows are shuffled.
+    A small parent is broadcast. Otherwise the child's hot keys are decided one by one and filtered in
+    place, so that their rows never meet in one task; all other rows are shuffled.
     """
-    spark = child.sparkSession
     keys = parent.select(F.col(key).alias("_parent_key"))
     listed = F.col(key) == F.col("_parent_key")
-    if keys.count() <= settings.broadcast_rows(spark):
+    if keys.count() <= settings.broadcast_rows(child.sparkSession):
         return child.join(F.broadcast(keys), listed, "left_semi")
 
-    keys = keys.distinct()
-    oversized = rows_per_key(child, key).where(F.col("n_rows") > settings.rows_per_task(spark))
-    hot = [row[key] for row in oversized.orderBy(F.desc("n_rows")).limit(_MAX_HOT_KEYS).collect()]
+    keys, hot = keys.distinct(), hot_keys(child, key)
     if not hot:
         return child.join(keys, listed, "left_semi")
     hot_and_listed = [row[0] for row in keys.where(F.col("_parent_key").isin(hot)).collect()]

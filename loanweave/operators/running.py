@@ -70,10 +70,13 @@ def running_totals(
     sums = present.groupBy(*by, value).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     fair_share = max(size.rows // spark.sparkContext.defaultParallelism, _ROWS_WORTH_SPLITTING)
     task_rows = min(fair_share, settings.rows_per_task(spark))
+    n_tasks = math.ceil(size.rows / task_rows)
     if size.group_rows <= task_rows:
-        return _accumulate(sums, value, list(weights), by, descending)
+        # Spark sizes partitions by bytes, which leaves too few of them for sorting such narrow rows.
+        whole_groups = sums.repartition(n_tasks, *by) if n_tasks > 1 else sums
+        return _accumulate(whole_groups, value, list(weights), by, descending)
 
-    n_ranges = min(_RANGES_PER_TASK * math.ceil(size.rows / task_rows), _MAX_RANGES)
+    n_ranges = min(_RANGES_PER_TASK * n_tasks, _MAX_RANGES)
     ranged = with_range_index(sums, value, _range_edges(present, value, size.rows, n_ranges), "_range")
     return _accumulate_ranges(ranged, value, list(weights), by, descending)
 

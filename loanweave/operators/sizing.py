@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanweave import settings
 from loanweave.sources.scratch import materialize
 
-_CELLS_WORTH_A_TASK = 250_000
+_CELLS_WORTH_A_TASK = 1_000_000
 _TOLERATED_IMBALANCE = 3
 
 

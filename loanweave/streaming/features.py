@@ -10,8 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanweave.operators.relational import restrict_to_keys
 from loanweave.plans.features.history import BUREAU_BALANCES, CREDIT_CARDS, INSTALLMENTS, bureau_balance_totals
 from loanweave.sources import files
+from loanweave.sources.schemas import CREDIT
 from loanweave.streaming.arrivals import Arrivals
 from loanweave.streaming.feature_table import FeatureTable
 
@@ -37,8 +39,12 @@ def stream_bureau_balance_features(
     spark: SparkSession, arrivals: Arrivals, table_dir: str, bureau: DataFrame
 ) -> StreamingQuery:
     """Start merging arriving monthly statuses into the stored arrears of the owners that `bureau` lists."""
-    table = FeatureTable(spark, table_dir, BUREAU_BALANCES)
-    return _keep_current(table, arrivals, "bureau_balance", lambda batch: bureau_balance_totals(batch, bureau))
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        # Cutting the bureau table down first spares each batch a shuffle of all its rows.
+        return bureau_balance_totals(batch, restrict_to_keys(bureau, batch.select(CREDIT).distinct(), CREDIT))
+
+    return _keep_current(FeatureTable(spark, table_dir, BUREAU_BALANCES), arrivals, "bureau_balance", totals_of)
 
 
 def merge_card_statements(statements: DataFrame, table_dir: str, delivery: str) -> DataFrame:

@@ -70,12 +70,18 @@ def test_few_categories_are_indexed_and_many_get_frequencies(spark):
     assert rows(by_frequency) == [(0, 0.25, 0), (1, 0.75, 0), (2, 0, 0), (3, 0, 1)]
 
 
-def test_a_long_tail_of_categories_is_joined_rather_than_held(spark, either_plan):
-    train = spark.range(1200).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS x")
-    encoder = CategoryEncoder.fit(train, ["x"], "id")
+def test_long_tails_of_categories_are_joined_rather_than_held(spark, either_plan):
+    text = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END"
+    train = spark.range(1200).selectExpr("id", f"{text} AS x", "string(id) AS other")
+    encoder = CategoryEncoder.fit(train, ["x", "other"], "id")
     assert (len(encoder.columns["x"].common), encoder.columns["x"].n_categories) == (COMMON_CATEGORIES, 401)
-    assert values_of(encoder.transform(train)) == [0.5, 1 / 800, 0.0] * 400
-    assert values_of(encoder.transform(column(spark, ["unseen"], "string"))) == [0.0]
+    encoded = encoder.transform(train)
+    assert encoded.columns == ["id", "x", "other", "x_missing", "other_missing"]
+    assert values_of(encoded) == [0.5, 1 / 800, 0.0] * 400
+    assert values_of(encoded, "other") == [1 / 1200] * 1200
+
+    hot_only_now = column(spark, ["unseen", "997"] * 50, "string").selectExpr("*", "x AS other")
+    assert values_of(encoder.transform(hot_only_now)) == [0.0, 1 / 800] * 50
 
 
 @pytest.fixture(scope="module")

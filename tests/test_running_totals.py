@@ -58,12 +58,14 @@ def test_rank_follows_the_order_across_partitions(spark, either_plan):
 
 
 @pytest.mark.parametrize("rows_per_task", [1_000_000, 5_000])
-def test_quantiles_are_exact_with_and_without_brackets(spark, small_limits, rows_per_task):
+def test_quantiles_are_exact_in_one_pass_and_in_two(spark, small_limits, rows_per_task):
     spark.conf.set(settings.ROWS_PER_TASK, rows_per_task)
     draws, n = np.random.default_rng(3), 40_000
     columns = {
         "smooth": draws.lognormal(0, 3, n),
         "one third equal": np.where(draws.random(n) < 1 / 3, 0.1, draws.normal(size=n)),
+        "crowded": 1e9 + draws.random(n),
+        "any size": draws.choice([-1, 1], n) * 10.0 ** draws.uniform(-320, 307, n),
         "sparse": np.where(draws.random(n) < 0.999, np.nan, draws.normal(size=n)),
         "un.bounded": np.where(draws.random(n) < 0.05, draws.choice([-np.inf, np.inf], n), draws.normal(size=n)),
     }
@@ -72,7 +74,8 @@ def test_quantiles_are_exact_with_and_without_brackets(spark, small_limits, rows
     result = keyed(exact_quantiles(df, list(columns), wanted), "column_name")
     for name, values in columns.items():
         finite, row = values[np.isfinite(values)], result[name]
-        assert [row[key] for key in wanted] == pytest.approx(np.quantile(finite, list(wanted.values())), rel=1e-12)
+        expected = np.quantile(finite, list(wanted.values()))
+        assert [row[key] for key in wanted] == pytest.approx(expected, rel=1e-12, abs=math.ulp(0.0))
         assert (row.n_values, row.smallest, row.largest) == (len(finite), np.nanmin(values), np.nanmax(values))
 
 
