@@ -10,6 +10,7 @@ from loanweave import settings
 from loanweave.functions.sql_text import quote
 
 _MAX_HOT_KEYS = 1_000
+_HITS_PER_HOT_KEY = 100
 _HLL_PRECISION = 14
 
 
@@ -42,10 +43,14 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
 def hot_keys(df: DataFrame, key: str) -> list:
     """The most frequent of the keys that have more rows than one task should join.
 
-    Any key beyond these holds at most a thousandth of the rows, and is left to Spark's skew handling.
+    They are estimated from a sample and only steer plans, never results. Any key beyond them holds at most
+    about a thousandth of the rows.
     """
-    oversized = rows_per_key(df, key).where(F.col("n_rows") > settings.rows_per_task(df.sparkSession))
-    return [row[key] for row in oversized.orderBy(F.desc("n_rows")).limit(_MAX_HOT_KEYS).collect()]
+    limit = settings.rows_per_task(df.sparkSession)
+    fraction = min(1.0, _HITS_PER_HOT_KEY / limit)
+    hits = rows_per_key(df.select(key).sample(fraction=fraction, seed=0), key)
+    oversized = hits.where(F.col("n_rows") > fraction * limit).orderBy(F.desc("n_rows"))
+    return [row[key] for row in oversized.limit(_MAX_HOT_KEYS).collect()]
 
 
 def restrict_to_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -75,9 +80,15 @@ def restrict_via_bridge(leaf: DataFrame, bridge: DataFrame, parent: DataFrame, l
 def bridge_join(leaf: DataFrame, bridge: DataFrame, link: str, key: str) -> DataFrame:
     """Give each row of `leaf` once to every distinct `key` that the bridge lists for its `link`.
 
-    Aggregate `leaf` per link first: the join then has no hot link and moves far fewer rows.
+    Aggregate `leaf` per link first, which removes its hot links. A link with very many owners is salted.
     """
-    return leaf.join(bridge.select(link, key).distinct().hint("merge"), link)
+    owners, hot = bridge.select(link, key).distinct(), hot_keys(bridge, link)
+    if not hot:
+        return leaf.join(owners.hint("merge"), link)
+    n_salts = F.when(F.col(link).isin(hot), leaf.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    copies = leaf.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = owners.withColumn("_salt", F.pmod(F.hash(key), n_salts))
+    return copies.join(salted.hint("merge"), [link, "_salt"]).drop("_salt")
 
 
 def attach_features(

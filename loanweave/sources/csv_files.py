@@ -67,6 +67,8 @@ def _should_split(spark: SparkSession, path: str) -> bool:
 def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
     return spark.read.options(
         **_DIALECT,
+        # The parser would otherwise take a NUL character inside quotes for an escape and drop it.
+        charToEscapeQuoteEscaping='"',
         multiLine=whole_files,
         mode="FAILFAST",
         enforceSchema=False,

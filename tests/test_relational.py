@@ -30,6 +30,13 @@ def test_bridge_serves_each_owner_once(spark):
     assert rows(relational.restrict_via_bridge(months, bridge, cohort, "credit", "client")) == [(10, "a"), (10, "a")]
 
 
+def test_a_link_with_very_many_owners_is_salted(spark, small_limits):
+    bridge = spark.range(300).selectExpr("IF(id % 3 = 0, 0, id) AS credit", "id AS client")
+    joined = relational.bridge_join(spark.range(3).toDF("credit"), bridge.union(bridge), "credit", "client")
+    assert "_salt" in plan_of(joined)
+    assert rows(joined) == [*((0, client) for client in range(0, 300, 3)), (1, 1), (2, 2)]
+
+
 def test_attached_features_keep_column_order_and_fill_only_where_asked(spark):
     base = small_table(spark, [("x", 1), ("y", 2)], "`a name` string, k int")
     features = small_table(spark, [(1, 4, 0.5), (9, 1, 0.1)], "k int, n bigint, `mean.value` double")

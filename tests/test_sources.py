@@ -3,6 +3,7 @@
 import logging
 import math
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from loanweave.plans.datasets.storage import narrow_column_types
 from loanweave.sources import csv_files, files
 from loanweave.sources.csv_files import read_csv, write_csv
 from loanweave.sources.schemas import COLUMN_TYPES, RAW_TABLES, to_ddl
-from loanweave.sources.scratch import shared_folder
+from loanweave.sources.scratch import materialize, shared_folder
 from loanweave.sources.tables import load_tables, read_table, small_table
 from tests.support import rows
 
@@ -37,6 +38,7 @@ TEXTS = [
     "冷蔵庫 🙂",
     "# not a comment",
     "null",
+    '"\x00\n',
     "NA",
     "007",
     "long " * 5000,
@@ -134,9 +136,15 @@ def test_a_published_record_is_never_replaced(spark, tmp_path):
     assert files.read_json(spark, path) == {"text": "é"}
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster_session(conf):
-        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_intermediate_tables_go_to_the_shared_folder(spark):
+    stored = materialize(spark.range(3), "numbers")
+    assert rows(stored) == [(0,), (1,), (2,)]
+    assert all(urlparse(shared_folder(spark)).path in path for path in stored.inputFiles())
+
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
