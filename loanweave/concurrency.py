@@ -25,6 +25,6 @@ def map_concurrently(
         pool.shutdown(cancel_futures=True)
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run the actions side by side and return their results in the same order."""
-    return list(map_concurrently(spark, lambda at: actions[at](), range(len(actions))).values())
+    return tuple(map_concurrently(spark, lambda at: actions[at](), range(len(actions))).values())

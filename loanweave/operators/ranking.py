@@ -54,14 +54,8 @@ def metrics_by_score(df: DataFrame, label: str, scores: Sequence[str], by: Seque
     return metrics.select(name_at(scores).alias("score_name"), "*")
 
 
-def approx_ranking_metrics(
-    df: DataFrame, label: str, scores: Sequence[str], auc_error: float = 0.001, ap_error: float = 0.005
-) -> DataFrame:
-    """Both metrics for probability columns, within the given absolute errors, usually from one scan.
-
-    Scores in the same narrow bin are treated as tied. The bins' class counts bound what any order inside
-    them could change, and a score whose bound is too wide is ranked exactly instead.
-    """
+def _binned_counts(df: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
+    """`score_counts` over narrow bins of each probability column; `mixed` marks a bin with unequal scores."""
     bin_of_score = F.floor(F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)) * _SCORE_BINS).alias("bin")
     bins = (
         to_long(df, scores, [label])
@@ -75,19 +69,32 @@ def approx_ranking_metrics(
     )
     weights = {name: F.col(name) for name in ("positives", "negatives", "mixed")}
     size = TableSize(rows=(_SCORE_BINS + 1) * len(scores), group_rows=_SCORE_BINS + 1)
-    counts = running_totals(bins, "bin", weights, ["position"], descending=True, size=size)
+    return running_totals(bins, "bin", weights, ["position"], descending=True, size=size)
 
+
+def _error_bounds() -> tuple[Column, Column]:
+    """Aggregates over `_binned_counts`: the most that any order inside the bins could move each metric."""
     first_hit = "(running_positives - positives + 1)"
     best_precision = "try_divide(running_positives, running_positives + running_negatives - negatives)"
     worst_precision = f"{first_hit} / ({first_hit} + running_negatives)"
-    auc_bound = "try_divide(sum(mixed * positives / 2 * negatives), double(sum(positives)) * sum(negatives))"
-    ap_bound = f"try_divide(sum(mixed * positives * ({best_precision} - {worst_precision})), sum(positives))"
-    too_coarse = (F.expr(auc_bound) > auc_error) | (F.expr(ap_bound) > ap_error)
-    metrics = computed_once(
-        counts.groupBy("position").agg(
-            name_at(scores).alias("score_name"), *_metrics(), too_coarse.alias("too_coarse")
-        )
+    return (
+        F.expr("try_divide(sum(mixed * positives / 2 * negatives), double(sum(positives)) * sum(negatives))"),
+        F.expr(f"try_divide(sum(mixed * positives * ({best_precision} - {worst_precision})), sum(positives))"),
     )
+
+
+def approx_ranking_metrics(
+    df: DataFrame, label: str, scores: Sequence[str], auc_error: float = 0.001, ap_error: float = 0.005
+) -> DataFrame:
+    """Both metrics for probability columns, within the given absolute errors, usually from one scan.
+
+    Scores in the same narrow bin are treated as tied. A score that is too crowded for this to be provably
+    close enough is ranked exactly instead.
+    """
+    auc_bound, ap_bound = _error_bounds()
+    too_coarse = ((auc_bound > auc_error) | (ap_bound > ap_error)).alias("too_coarse")
+    per_score = _binned_counts(df, label, scores).groupBy("position")
+    metrics = computed_once(per_score.agg(name_at(scores).alias("score_name"), *_metrics(), too_coarse))
     if unsettled := [row.score_name for row in metrics.where("too_coarse").collect()]:
         settled = metrics.where(~F.col("score_name").isin(unsettled))
         metrics = union_all([settled, metrics_by_score(df, label, unsettled)])

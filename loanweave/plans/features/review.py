@@ -86,7 +86,7 @@ def validate_features(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tables = load_training_tables(spark, data_dir)
     applications = tables[APPLICATION_TABLES["train"]]
-    train = checkpointed(featured_train(tables, raw_columns=()))
+    train = checkpointed(featured_train(tables, without=column_names(applications, exclude=(CLIENT, LABEL))))
     if (n_featured := train.count()) != (n_applicants := applications.count()):
         raise ValueError(f"Attaching history turned {n_applicants} applicants into {n_featured} rows")
 

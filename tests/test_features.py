@@ -71,13 +71,13 @@ def test_monthly_statuses_are_pooled_over_credits(spark):
 def test_an_applicant_without_history_gets_zeros_only_where_they_mean_none(spark):
     tables = {name: raw_table(spark, name) for name in RAW_TABLES}
     tables["application_test"] = raw_table(spark, "application_test", {"sk_id_curr": 1}).selectExpr("*", "7 AS extra")
-    (row,) = feature_matrix(spark, tables).collect()
+    (row,) = feature_matrix(tables).collect()
     assert (len(ENGINEERED_FEATURES), len(ZERO_WITHOUT_HISTORY), row.extra) == (90, 38, 7)
     assert all(row[name] == (0 if name in ZERO_WITHOUT_HISTORY else None) for name in HISTORY_FEATURES)
 
 
 def test_history_is_scanned_once_and_only_in_the_columns_used(spark, tiny_dir):
-    plan = plan_of(feature_matrix(spark, load_tables(spark, tiny_dir)))
+    plan = plan_of(feature_matrix(load_tables(spark, tiny_dir)))
     assert plan.count("FileScan parquet") == len(RAW_TABLES) + 1
     assert plan.count("SortMergeJoin [sk_id_curr") == 6
     assert plan.count("Exchange hashpartitioning(sk_id_curr") == 7

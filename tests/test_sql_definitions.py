@@ -1,5 +1,7 @@
 """Every report that has an SQL definition returns what DuckDB computes from it, with a sound plan."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loanweave.plans.datasets import storage, subsets
@@ -28,12 +30,24 @@ REPORTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, untidy_dir, request):
+    """The plan, result and expected result of each selected report, computed side by side to save time."""
+
+    def run(name):
+        result = REPORTS[name](spark, untidy_dir)
+        return plan_of(result), result.toArrow(), run_sql(SQL[name], untidy_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_its_sql(spark, untidy_dir, name):
-    result = REPORTS[name](spark, untidy_dir)
-    plan = plan_of(result)
+def test_report_matches_its_sql(outcomes, name):
+    plan, result, expected = outcomes[name].result()
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
-    assert_same_table(result.toArrow(), run_sql(SQL[name], untidy_dir))
+    assert_same_table(result, expected)
 
 
 @pytest.mark.parametrize(
