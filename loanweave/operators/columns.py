@@ -1,7 +1,6 @@
 """Choose columns, and turn wide tables into long ones so that one plan treats all their columns."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +11,11 @@ from loanweave.functions import sql_text
 from loanweave.functions.sql_text import name_literal, quote
 from loanweave.sources.tables import small_table
 
+# Gives the SQL aggregate that measures a column.
 Measure = Callable[[StructField], str]
 
 _KINDS = {"numeric": NumericType, "text": StringType}
+# Beyond this width, one aggregate per column generates more code than the JVM runs well.
 _MAX_FLAT_COLUMNS = 32
 
 
@@ -90,7 +91,7 @@ def feature_cells(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 def column_measures(df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """One row per column from a single scan: position, column_name, column_type, n_rows and `measures`.
 
-    A measure gives the SQL aggregate for a column. It must ignore nulls and have one type for all columns.
+    A measure must ignore nulls and have one type for all columns.
     """
     is_wide = len(df.columns) > _MAX_FLAT_COLUMNS
     measured = _measure_cells(df, measures) if is_wide else _measure_columns(df, measures)
@@ -114,28 +115,34 @@ def _measure_columns(df: DataFrame, measures: Mapping[str, Measure]) -> DataFram
 
 
 def _measure_cells(df: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """One aggregate per data type and measure, grouped by column, which keeps the generated code small."""
-    members = {field.dataType: [] for field in df.schema}
-    for field in df.schema:
-        members[field.dataType].append(field.name)
-    cells = [StructField(f"_type_{at}", data_type) for at, data_type in enumerate(members)]
-    starts = [0, *accumulate(map(len, members.values()))]
-
-    arrays = (f"{sql_text.array(map(quote, members[cell.dataType]))} AS {cell.name}" for cell in cells)
-    # A row of nulls that is not counted gives the columns of an empty table their results too.
-    blank = df.sparkSession.sql("SELECT 0 AS counted")
-    rows = df.selectExpr("1 AS counted", *arrays).unionByName(blank, allowMissingColumns=True)
-    slots = rows.selectExpr("*", f"explode(sequence(0, {len(df.columns) - 1})) AS slot").selectExpr(
-        "slot", "counted", *(f"get({cell.name}, slot - {start}) AS {cell.name}" for cell, start in zip(cells, starts))
-    )
+    """One aggregate per data type and measure, grouped by column, which keeps the generated code small.
 
-    def by_type(measure: Measure) -> Column:
-        cases = (f"WHEN slot < {end} THEN {measure(cell)}" for cell, end in zip(cells, starts[1:]))
-        return F.expr(f"CASE {' '.join(cases)} END")
+    The columns are lined up by type, and each gets a `slot` in that order. A row becomes one row per slot, with
+    one cell column per type, of which only the slot's own is filled.
+    """
+    arrays, cells, slot_order = [], [], []
+    cases = dict.fromkeys(measures, "")
+    for data_type in dict.fromkeys(field.dataType for field in df.schema):
+        members = [field.name for field in df.schema if field.dataType == data_type]
+        cell = StructField(f"_cell_{len(cells)}", data_type)
+        arrays.append(f"{sql_text.array(map(quote, members))} AS {cell.name}")
+        cells.append(f"get({cell.name}, slot - {len(slot_order)}) AS {cell.name}")
+        slot_order += members
+        for name, measure in measures.items():
+            cases[name] += f" WHEN slot < {len(slot_order)} THEN {measure(cell)}"
 
-    positions = sql_text.array(str(df.columns.index(name)) for names in members.values() for name in names)
-    return slots.groupBy("slot").agg(
-        F.expr(f"{positions}[slot] AS position"),
-        F.sum("counted").alias("n_rows"),
-        *(by_type(measure).alias(name) for name, measure in measures.items()),
+    # A row of nulls that is not counted gives the columns of an empty table their results too.
+    blank = df.sparkSession.sql("SELECT 0 AS counted")
+    positions = sql_text.array(str(df.columns.index(name)) for name in slot_order)
+    return (
+        df.selectExpr("1 AS counted", *arrays)
+        .unionByName(blank, allowMissingColumns=True)
+        .selectExpr("*", f"explode(sequence(0, {len(slot_order) - 1})) AS slot")
+        .selectExpr("slot", "counted", *cells)
+        .groupBy("slot")
+        .agg(
+            F.expr(f"{positions}[slot] AS position"),
+            F.sum("counted").alias("n_rows"),
+            *(F.expr(f"CASE {cases[name]} END AS {name}") for name in measures),
+        )
     )

@@ -48,7 +48,10 @@ def select_tuning_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fold(spark: SparkSession, data_dir: str) -> int:
     """The fold on which the released model has the highest ROC AUC, the lowest on a tie."""
     per_fold = ranking.ranking_metrics(read_backtest(spark, data_dir), LABEL, RELEASED_SCORE, ["fold"])
-    return per_fold.orderBy(F.desc_nulls_last("roc_auc"), "fold").first().fold
+    best = per_fold.orderBy(F.desc_nulls_last("roc_auc"), "fold").first()
+    if best is None:
+        raise ValueError(f"backtest_scores in {data_dir} has no rows to choose a fold by")
+    return best.fold
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
