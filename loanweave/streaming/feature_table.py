@@ -20,7 +20,7 @@ from loanweave.sources.schemas import to_ddl
 
 log = logging.getLogger(__name__)
 
-# Beyond this many folders the table is rewritten into one, which keeps reading it cheap.
+# Beyond this many folders they are combined, which keeps reading the table cheap.
 MAX_PARTS = 16
 _MAX_VERSIONS = 10**9
 
@@ -69,7 +69,7 @@ class FeatureTable:
             delivered.unpersist()
         version = _Version(earlier.number + 1, parts, to_ddl(dict(changed.dtypes)), earlier.merged | {source: sequence})
         if len(parts) > MAX_PARTS:
-            version = replace(version, parts=[self._write_part(self._current_rows(version))])
+            version = replace(version, parts=self._combine_parts(version))
         files.publish_json(self.spark, self._version_path(version.number), asdict(version))
 
     def unused_parts(self) -> list[str]:
@@ -90,14 +90,26 @@ class FeatureTable:
         return _Version(**files.read_json(self.spark, self._version_path(newest))) if newest else _Version()
 
     def _changed_rows(self, version: _Version, delivered: DataFrame) -> DataFrame:
-        contributions = [delivered]
-        if version.parts:
-            concerned = restrict_to_keys(self._scan(version, version.parts), delivered, self.rollup.key)
-            contributions.append(self._newest_per_key(concerned).select(*delivered.columns))
+        contributions = [delivered, self._stored_totals(version, delivered)] if version.parts else [delivered]
         action = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("merge_action")
         merged = self.rollup.merge(union_all(contributions), action)
         return self.rollup.with_features(merged).withColumn("version", F.lit(version.number + 1))
 
+    def _stored_totals(self, version: _Version, delivered: DataFrame) -> DataFrame:
+        """What the table holds for the delivered keys. Files are sorted, so pages outside their span are skipped."""
+        key = self.rollup.key
+        first, last = delivered.agg(F.min(key), F.max(key)).first()
+        in_span = self._scan(version, version.parts).where(F.col(key).between(first, last))
+        return self._newest_per_key(restrict_to_keys(in_span, delivered, key)).select(*delivered.columns)
+
+    def _combine_parts(self, version: _Version) -> list[str]:
+        """Rewrite the large first folder only once the changes have caught up with it in size."""
+        base, *later = version.parts
+        changes = self._scan(version, later)
+        if len(later) > 1 and changes.count() < self._scan(version, [base]).count():
+            return [base, self._write_part(self._newest_per_key(changes))]
+        return [self._write_part(self._current_rows(version))]
+
     def _current_rows(self, version: _Version) -> DataFrame:
         """The first folder has one row per key, so only the later, smaller ones need sorting out."""
         base, *later = version.parts
@@ -118,5 +130,5 @@ class FeatureTable:
 
     def _write_part(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        rows.write.parquet(files.join(self.folder, "parts", name))
+        rows.sortWithinPartitions(self.rollup.key).write.parquet(files.join(self.folder, "parts", name))
         return name

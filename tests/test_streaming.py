@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanweave.modelling.scoring import mean_probability
+from loanweave.operators.rollup import Rollup, count
 from loanweave.plans.features.history import (
     BUREAU_BALANCES,
     CREDIT_CARDS,
@@ -62,6 +63,23 @@ def test_arrears_stream_survives_a_rewrite_of_the_table(spark, untidy_dir, tmp_p
     assert len(table.unused_parts()) == len(list((tmp_path / "table" / "parts").iterdir())) - 1
 
 
+def test_small_deliveries_never_rewrite_the_bulk_of_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_table, "MAX_PARTS", 2)
+    visits = Rollup("id", {"n_visits": count()})
+    table = FeatureTable(spark, str(tmp_path), visits)
+
+    def merge(sequence, n_keys):
+        table.merge(visits.totals(spark.range(n_keys)), "visits", sequence)
+        return {str(Path(path).parent) for path in table.read().inputFiles()}
+
+    bulk = merge(0, 50)
+    for sequence, n_keys in enumerate([3, 0, 2], 1):
+        folders = merge(sequence, n_keys)
+        assert bulk < folders and len(folders) == 2
+    assert bulk.isdisjoint(merge(4, 60))
+    assert [n_visits for _, n_visits, _ in rows(table.read())] == [4, 4, 3, *[2] * 47, *[1] * 10]
+
+
 def test_each_arriving_application_is_scored_once(spark, tiny_dir, tmp_path):
     model, folder = stored_models(spark, tiny_dir)[-1], str(tmp_path / "scores")
     for thirds in ([0, 1], [], [2]):
