@@ -1,6 +1,7 @@
 -- The 1% and 99% quantiles of x per column_name, written so that equal neighbours give exactly their value.
 WITH ordered AS (
-    SELECT column_name, list(x ORDER BY x) AS xs, 0.01e0 * (count(*) - 1) + 1 AS low, 0.99e0 * (count(*) - 1) + 1 AS high
+    SELECT column_name, list(x ORDER BY x) AS xs,
+           0.01e0 * (count(*) - 1) + 1 AS low, 0.99e0 * (count(*) - 1) + 1 AS high
     FROM $input
     WHERE isfinite(x)
     GROUP BY column_name

@@ -6,5 +6,6 @@ WITH holders AS (
 SELECT band, count(target) AS n_applicants, count(*) FILTER (target = 1) AS n_defaults,
        100 * avg(target) AS default_pct
 FROM unnest(['low', 'medium', 'high']) bands(band)
-LEFT JOIN holders ON band = CASE WHEN used >= 0.7 THEN 'high' WHEN used >= 0.3 THEN 'medium' WHEN used < 0.3 THEN 'low' END
+LEFT JOIN holders
+       ON band = CASE WHEN used >= 0.7 THEN 'high' WHEN used >= 0.3 THEN 'medium' WHEN used < 0.3 THEN 'low' END
 GROUP BY band

@@ -32,6 +32,12 @@ def drop_and_flag_sparse_columns(spark: SparkSession, data_dir: str, output_dir:
     return feature_cells(stack_splits(stored), NOT_FEATURES)
 
 
+def infinite_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many infinities each numeric column holds, which points to divisions by zero upstream."""
+    train = read_split(spark, data_dir, "train")
+    return infinite_counts(train, CLEANING.numeric_features(train))
+
+
 def impute_numeric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both splits with numeric gaps and infinities filled, and list the resulting values.
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from loanweave.concurrency import run_concurrently
 from loanweave.modelling import importance, shapley
+from loanweave.modelling.scoring import mean_probability
 from loanweave.modelling.trees import NODE_TABLE, TreeModel
 from loanweave.plans.applicants import read_split
 from loanweave.plans.evaluation.backtest import best_fold
-from loanweave.plans.scoring.predictions import stored_models
-from loanweave.sources.schemas import CLIENT
-from loanweave.sources.scratch import new_folder
+from loanweave.plans.scoring.predictions import PREDICTION, stored_models
+from loanweave.sources.schemas import CLIENT, LABEL
+from loanweave.sources.scratch import materialize, new_folder
 from loanweave.sources.tables import read_table, write_table
 
 
@@ -48,3 +49,11 @@ def applicant_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new applicant, the factors that raise or lower their score most, with the rest summed."""
     _, model = _best_fold_model(spark, data_dir)
     return shapley.explain_rows(read_split(spark, data_dir, "test"), model, CLIENT)
+
+
+def extreme_case_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the best fold model sees its riskiest and its safest labelled applicant that way."""
+    _, model = _best_fold_model(spark, data_dir)
+    train = read_split(spark, data_dir, "train")
+    scored = materialize(train.select(CLIENT, LABEL, mean_probability(model).alias(PREDICTION)), "scores")
+    return shapley.explain_extremes(train, scored, PREDICTION, model, CLIENT)

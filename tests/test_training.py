@@ -11,9 +11,10 @@ from loanweave.modelling.store import ModelRelease
 from loanweave.modelling.tuning import SEARCH_SPACE, search_history, trial_table, tune
 from loanweave.modelling.validation import Budget, cross_validate
 from loanweave.operators.ranking import ranking_metrics
+from loanweave.plans.sql_definitions import sql_definitions
 from loanweave.plans.training import experiments
 from loanweave.sources.tables import read_table, small_table
-from tests.support import keyed, rows
+from tests.support import keyed, rows, run_sql
 
 SHORT = Budget(max_rounds=3, trials=2)
 
@@ -122,6 +123,13 @@ def test_a_planted_leak_with_a_suspect_name_ranks_first(labelled):
     assert audit["X_SK_DPD"][1:] == (pytest.approx(1.0), 1.0, 1)
 
 
+def test_the_audit_correlates_suspects_before_their_gaps_are_filled(spark, data_dir):
+    audit = keyed(experiments.suspect_feature_audit(spark, data_dir, Budget(1)), "feature")
+    screen = run_sql(sql_definitions()["leakage_screen"], data_dir).to_pandas().set_index("feature").abs_target_corr
+    assert {name: row.abs_target_corr for name, row in audit.items()} == pytest.approx(screen[list(audit)].to_dict())
+    assert len({row.importance_rank for row in audit.values()} & set(range(1, len(screen) + 1))) == 14
+
+
 def test_ablation_removes_only_the_suspects(spark, data_dir):
     variants = keyed(experiments.suspect_feature_ablation(spark, data_dir, SHORT), "variant")
     everything, reduced = variants["all"], variants["without_suspects"]

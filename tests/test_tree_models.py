@@ -13,6 +13,7 @@ from loanweave.modelling.scoring import margin, mean_probability
 from loanweave.modelling.stopping import best_rounds
 from loanweave.modelling.trees import Node, TreeModel, load_models, node_table
 from loanweave.plans.applicants import read_split
+from loanweave.plans.evaluation.backtest import best_fold
 from loanweave.plans.scoring import explanations
 from loanweave.plans.scoring.predictions import performance_by_gender, stored_models
 from loanweave.plans.sql_definitions import sql_definitions
@@ -147,6 +148,17 @@ def test_stored_explanations_use_the_best_fold_and_are_exact(spark, tiny_dir, tm
     assert set(explained.size()) == {15}
 
 
+def test_extreme_cases_are_the_highest_and_lowest_margins(spark, tiny_dir):
+    stored_model = stored_models(spark, tiny_dir)[best_fold(spark, tiny_dir)]
+    applicants = read_split(spark, tiny_dir, "train").orderBy("sk_id_curr").collect()
+    margins = {row.sk_id_curr: direct_margin(stored_model, row.asDict()) for row in applicants}
+    cases = explanations.extreme_case_explanations(spark, tiny_dir).toPandas().groupby(["case_kind", "sk_id_curr"])
+    expected = {"highest": max(margins, key=margins.get), "lowest": min(margins, key=margins.get)}
+    assert (cases.attribution.sum() + cases.base_value.first()).to_dict() == pytest.approx(
+        {(kind, client): margins[client] for kind, client in expected.items()}
+    )
+
+
 def test_replay_measures_each_model_on_its_own_fold(spark, either_plan):
     def stump(sign):
         split, left, right = Node("x", 49.5, False, 1.0, 2, 0.0), *(Node(None, 0, False, 0, 1, v) for v in (0, sign))
