@@ -14,20 +14,21 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and its object for that path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -35,7 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths exist and lead to the same file or folder."""
-    located = [_locate(spark, path) for path in (first, second)]
+    located = [locate(spark, path) for path in (first, second)]
     resolved = [system.resolvePath(location).toString() for system, location in located if system.exists(location)]
     return len(resolved) == 2 and resolved[0] == resolved[1]
 
@@ -53,7 +54,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> int | None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one JSON document."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -63,7 +64,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, record: Any) -> None:
     """Write one JSON document, replacing the content of an earlier one."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     content = json.dumps(record, indent=2).encode()
     stream = system.create(location, True)
     try:
@@ -76,6 +77,6 @@ def publish_json(spark: SparkSession, path: str, record: Any) -> None:
     """Make a new JSON document appear whole or not at all; an existing one is never replaced."""
     draft = join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     write_json(spark, draft, record)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was published by another writer")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanweave.sources import files
 
 _CHOOSING_FOLDER = threading.Lock()
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,3 +42,41 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute `df` once and continue from a reliable checkpoint, which suits wide rows that are read whole."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+class Workspace:
+    """The intermediate tables of a job of many steps, for use in a `with` block.
+
+    It makes a new folder in the shared one and removes it when the block ends. A stored table no longer needs
+    the shuffles that made it, so Spark is asked to release them at once: the disk holds one step's at a time.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self._purpose = purpose
+
+    def __enter__(self) -> "Workspace":
+        self._folder = new_folder(self.spark, f"{self._purpose}-steps")
+        self._system, self._location = files.locate(self.spark, self._folder)
+        self._system.mkdirs(self._location)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._system.delete(self._location, True)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute `df` once and continue from a Parquet copy that lasts until the block ends."""
+        return self._write(df, files.join(self._folder, uuid.uuid4().hex))
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Like `store`, for a result that is read after the block."""
+        return self._write(df, new_folder(self.spark, self._purpose))
+
+    def _write(self, df: DataFrame, path: str) -> DataFrame:
+        before = self.spark.conf.get(_RELEASE_SHUFFLES)
+        self.spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_RELEASE_SHUFFLES, before)
+        return self.spark.read.schema(df.schema).parquet(path)
