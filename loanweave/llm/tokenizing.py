@@ -76,8 +76,10 @@ class _WordSplitter:
 
     def __init__(self) -> None:
         def kind(code: int) -> str:
-            then, now = unicodedata.ucd_3_2_0.category(chr(code)), unicodedata.category(chr(code))
-            return now[0] if then[0] == now[0] and then not in ("Cn", "Cs") else "?"
+            forms = chr(code) + chr(code).lower()
+            classes = [(unicodedata.ucd_3_2_0.category(form), unicodedata.category(form)) for form in forms]
+            is_settled = all(then[0] == now[0] and then not in ("Cn", "Cs") for then, now in classes)
+            return unicodedata.category(chr(code))[0] if is_settled else "?"
 
         ranges = dict.fromkeys("CLMNPSZ?", "")
         for name, run in groupby(range(0x10000), kind):
