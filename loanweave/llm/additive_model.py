@@ -69,7 +69,7 @@ class AdditiveModel:
                 np.bincount(cells, weights, term.table.size).reshape(term.table.shape)
                 for weights in (labels - chances, chances * (1 - chances))
             )
-            leaves = _shallow_tree(slopes, curvatures, depth=2)
+            leaves = (_interval_tree if slopes.ndim == 1 else _quadrant_tree)(slopes, curvatures)
             return leaves, float((leaves * slopes).sum())
 
         def boost(terms: Sequence[Term], cycles: int) -> None:
@@ -103,17 +103,30 @@ def _bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:
     return (distinct[after] + distinct[after + 1]) / 2
 
 
-def _shallow_tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of a greedy tree in each cell, given the cells' sums of the loss's derivatives."""
-    slope, curvature = slopes.sum(), curvatures.sum()
-    best_gain, best_cut = slope**2 / (curvature + _LEAF_PENALTY), None
-    for axis in (axis for axis, size in enumerate(slopes.shape) if depth and size > 1):
-        others = tuple(other for other in range(slopes.ndim) if other != axis)
-        left, weight = (sums.sum(axis=others).cumsum()[:-1] for sums in (slopes, curvatures))
-        gains = left**2 / (weight + _LEAF_PENALTY) + (slope - left) ** 2 / (curvature - weight + _LEAF_PENALTY)
-        if gains.max() > best_gain:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(slopes.shape, slope / (curvature + _LEAF_PENALTY))
-    halves = zip(np.split(slopes, *best_cut), np.split(curvatures, *best_cut))
-    return np.concatenate([_shallow_tree(*half, depth - 1) for half in halves], best_cut[1])
+def _newton_step(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return slope / (curvature + _LEAF_PENALTY)
+
+
+def _both_sides(sums: np.ndarray, axis: int) -> np.ndarray:
+    """For a cut after each cell along an axis, the totals before and after it, in a new first dimension."""
+    before = sums.cumsum(axis)
+    return np.stack([before, sums.sum(axis, keepdims=True) - before])
+
+
+def _interval_tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int = 2) -> np.ndarray:
+    """Each bin's step in a greedy tree on one feature, given the bins' sums of the loss's derivatives."""
+    if not depth or len(slopes) == 1:
+        return np.full(len(slopes), _newton_step(slopes.sum(), curvatures.sum()))
+    slope, curvature = _both_sides(slopes, 0), _both_sides(curvatures, 0)
+    cut = (slope * _newton_step(slope, curvature)).sum(axis=0)[:-1].argmax() + 1
+    sides = (slice(cut), slice(cut, None))
+    return np.concatenate([_interval_tree(slopes[side], curvatures[side], depth - 1) for side in sides])
+
+
+def _quadrant_tree(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """The same with one cut on each of two features. They are chosen together, as neither alone may gain anything."""
+    slope, curvature = (_both_sides(_both_sides(sums, 1), 1) for sums in (slopes, curvatures))
+    steps = _newton_step(slope, curvature)
+    row, column = np.unravel_index((slope * steps).sum(axis=(0, 1)).argmax(), slopes.shape)
+    rows, columns = np.indices(slopes.shape)
+    return steps[(rows > row).astype(int), (columns > column).astype(int), row, column]
