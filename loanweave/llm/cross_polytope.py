@@ -10,6 +10,8 @@ import numpy as np
 
 from loanweave.llm.vectors import unit_rows
 
+# In fewer dimensions three rounds mix too little, and components tie.
+_MIN_AXES = 64
 _SCORES_AT_ONCE = 1 << 19
 
 
@@ -36,7 +38,7 @@ class PolytopeTables:
 
     @property
     def n_axes(self) -> int:
-        return 1 << (self.width - 1).bit_length()
+        return max(1 << (self.width - 1).bit_length(), _MIN_AXES)
 
     def buckets(self, vectors: np.ndarray, n_probes: int = 1) -> np.ndarray:
         """Per vector and table, the `n_probes` most promising buckets, its own first. Tables share no number."""
