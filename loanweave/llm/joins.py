@@ -49,7 +49,8 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Colu
     frequent = facts.where(F.col("n_rows") > task_rows).orderBy(F.desc("n_rows"), *on).limit(_MAX_SALTED_KEYS)
     salts = F.broadcast(frequent.select(*on, F.ceil(F.col("n_rows") / task_rows).alias("_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(salts, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
+    own_salt = F.when(n_salts > 1, F.pmod(F.xxhash64(spread_by), n_salts)).otherwise(0)
+    dealt = rows.join(salts, list(on), "left").withColumn("_salt", own_salt)
     copied = facts.join(salts, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
