@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanweave.functions.sql_text import quote
+from loanweave.sources.csv_records import QuotedLines
 from loanweave.sources.schemas import to_ddl
+from loanweave.sources.scratch import materialize
 
 LARGE_FILE_BYTES = 64 * 2**20
 
@@ -16,6 +18,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READING = _DIALECT | {
+    # The parser would otherwise take a NUL character inside quotes for an escape and drop it.
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 # Spellings that survive a change to a number. A leading zero or outer space marks a code instead.
 _WHOLE_NUMBER = r"\A-?(0|[1-9]\d*)\z"
@@ -35,46 +45,30 @@ def read_csv(
 
     Columns are matched to `column_types` by name and the types of the others are inferred. A value that
     does not fit its type fails the job rather than turning into null.
+
+    Small files are read whole, and large ones are split between tasks. If a field of a large file holds a line
+    break, the table is parsed at once and kept in the shared folder.
     """
     declared = column_types or {}
-    header = _reader(spark, whole_files=False).csv(path).columns
+    header = spark.read.options(**_READING).csv(path).columns
     types = {name.lower(): declared.get(name.lower(), "string") for name in header}
     wanted = [name.lower() for name in columns] if columns else list(types)
-    whole_files = "string" in types.values() and not _should_split(spark, path)
+    whole_files, records = "string" in types.values(), None
+    if whole_files and not spark.read.text(path).where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        quotes = QuotedLines(spark, path)
+        whole_files = quotes.span_lines
+        records = quotes.records(header) if quotes.span_lines and quotes.are_balanced else None
 
     def scan() -> DataFrame:
+        if records is not None:
+            return records.select(F.from_csv("value", to_ddl(types), _READING).alias("row")).select("row.*")
         schema = to_ddl(dict(zip(header, types.values())))
-        return _reader(spark, whole_files).schema(schema).csv(path).toDF(*types)
+        return spark.read.options(**_READING, multiLine=whole_files).schema(schema).csv(path).toDF(*types)
 
     if unknown := [name for name in wanted if name not in declared]:
         types.update(_infer_types(scan(), unknown))
-    return scan().selectExpr(*map(quote, wanted))
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large and no field holds a line break, so that tasks can start at any line.
-
-    A field with a line break leaves a line with an odd number of quotes. Looking for one is a parallel
-    scan that costs a fraction of the parsing; small files are simply read whole.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(n_quotes % 2 == 1).isEmpty()
-
-
-def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
-    return spark.read.options(
-        **_DIALECT,
-        # The parser would otherwise take a NUL character inside quotes for an escape and drop it.
-        charToEscapeQuoteEscaping='"',
-        multiLine=whole_files,
-        mode="FAILFAST",
-        enforceSchema=False,
-        positiveInf="inf",
-        negativeInf="-inf",
-    )
+    table = scan().selectExpr(*map(quote, wanted))
+    return table if records is None else materialize(table, "parsed")
 
 
 def _infer_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -13,6 +13,7 @@ from loanweave.functions.sql_text import quote
 from loanweave.sources import files
 from loanweave.sources.csv_files import read_csv
 from loanweave.sources.schemas import COLUMN_TYPES, RAW_TABLES
+from loanweave.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +41,13 @@ def find_tables(
     return paths
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a table's path names Parquet rather than CSV."""
+    return path.lower().endswith(".parquet")
+
+
 def _read(spark: SparkSession, name: str, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    if not path.lower().endswith(".parquet"):
+    if not is_parquet(path):
         return read_csv(spark, path, COLUMN_TYPES.get(name), columns)
     table = spark.read.parquet(path)
     if (lower_case := [column.lower() for column in table.columns]) != table.columns:
@@ -60,11 +66,20 @@ def load_tables(
     names: Iterable[str] = RAW_TABLES,
     optional: Collection[str] = (),
     columns: Mapping[str, Sequence[str]] | None = None,
+    reread: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """Several tables by name; `columns` limits some of them to a subset of their columns."""
+    """Several tables by name; `columns` limits some of them to a subset of their columns.
+
+    Tables that the caller will `reread` are parsed only once, into the shared folder, if they are CSV.
+    """
     paths = find_tables(spark, folder, names, optional)
-    subsets = columns or {}
-    return map_concurrently(spark, lambda name: _read(spark, name, paths[name], subsets.get(name)), paths)
+
+    def load(name: str) -> DataFrame:
+        table = _read(spark, name, paths[name], (columns or {}).get(name))
+        needs_parsing = name in reread and not is_parquet(paths[name]) and not all(map(is_parquet, table.inputFiles()))
+        return materialize(table, name) if needs_parsing else table
+
+    return map_concurrently(spark, load, paths)
 
 
 def table_path(folder: str, name: str) -> str:

@@ -7,14 +7,16 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from loanweave.operators.missing import column_extents
 from loanweave.operators.narrowing import narrow_types
 from loanweave.plans.datasets.storage import narrow_column_types
 from loanweave.sources import csv_files, files
 from loanweave.sources.csv_files import read_csv, write_csv
 from loanweave.sources.schemas import COLUMN_TYPES, RAW_TABLES, to_ddl
-from loanweave.sources.scratch import materialize, shared_folder
+from loanweave.sources.scratch import Workspace, materialize, shared_folder
 from loanweave.sources.tables import load_tables, read_table, small_table
 from tests.support import rows
 
@@ -56,13 +58,56 @@ def test_csv_round_trip_changes_no_value(spark, tmp_path, monkeypatch, large_fil
     assert rows(read_csv(spark, str(tmp_path / "table"), types)) == rows(table)
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('a "quoted", text', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, text, is_split):
+@pytest.mark.parametrize("text", ['a "quoted", text', "two\nlines"])
+def test_a_large_file_is_split_even_if_fields_span_lines(spark, tmp_path, monkeypatch, text):
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2**20)
     write_csv(spark.range(600_000, numPartitions=1).withColumn("note", F.lit(text)), str(tmp_path / "table"))
     table = read_csv(spark, str(tmp_path / "table"), {"id": "bigint", "note": "string"})
-    assert (table.rdd.getNumPartitions() > 1) == is_split
-    assert rows(table.groupBy("note").count()) == [(text, 600_000)]
+    assert table.rdd.getNumPartitions() > 1
+    assert rows(table.groupBy("note").agg(F.count("*"), F.count_distinct("id"))) == [(text, 600_000, 600_000)]
+
+
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    settings = {"spark.sql.files.maxPartitionBytes": 97, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_records_survive_splits_at_any_byte(spark, tmp_path, tiny_splits):
+    texts = [*TEXTS[:-1], 'a line, "quoted"\n\n' * 30, None, "last\nrecord"]
+    table = small_table(spark, [(text, at, text) for at, text in enumerate(texts)], "first string, id int, last string")
+    write_csv(table.repartition(2), str(tmp_path / "table"))
+    assert rows(read_csv(spark, str(tmp_path / "table"), {"first": "string", "last": "string"})) == rows(table)
+
+
+def test_stray_quotes_never_swallow_records(spark, tmp_path, tiny_splits):
+    # Unquoted fields with a quote, made up for the test.
+    (tmp_path / "one.csv").write_text('id,item\r\n1,a 40" screen\r\n2,a lamp\r\n')
+    (tmp_path / "two.csv").write_text('id,item\n1,a 40" screen\n2,a lamp\n3,a 50" screen\n')
+    assert rows(read_csv(spark, str(tmp_path / "one.csv"))) == [(1, 'a 40" screen'), (2, "a lamp")]
+    with pytest.raises(PythonException, match="quote inside a field"):
+        read_csv(spark, str(tmp_path / "two.csv"))
+
+
+def test_column_extents_reveal_nulls_extremes_and_text_length(spark):
+    table = small_table(spark, [(1.5, "añb"), (math.inf, None), (-2.0, ""), (None, "c")], "x double, note string")
+    assert rows(column_extents({"t": table})) == [
+        ("t", "note", "string", 4, 1, None, None, 4),
+        ("t", "x", "double", 4, 1, -2.0, 1.5, None),
+    ]
+
+
+def test_a_workspace_removes_its_steps_and_keeps_its_result(spark):
+    with Workspace(spark, "job") as work:
+        step = work.store(spark.range(5))
+        (step_file, *_), result = step.inputFiles(), work.keep(step.where("id > 2"))
+    assert not files.exists(spark, step_file)
+    assert rows(result) == [(3,), (4,)]
 
 
 def test_csv_columns_are_matched_by_name_and_unknown_ones_inferred(spark, tmp_path):
