@@ -6,25 +6,44 @@ row reaches, in log-odds. Models trained here and models imported from elsewhere
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loanweave.functions.batches import Columns
-from loanweave.sources.tables import small_table
 
 FULL_MODEL = -1
 NODE_TABLE = "model_nodes"
-# Models are sent to every task. This allows six models of 2,200 trees with 150 leaves each.
-MAX_NODES = 4_000_000
-
-_NODE_SCHEMA = (
-    "node_id bigint, fold int, tree int, node int, feature string, threshold double, "
-    "missing_left boolean, gain double, cover bigint, node_value double"
+# Spark broadcasts the models of a job to its tasks. At 41 bytes a node, they stay below half a gigabyte.
+MAX_NODES = 10_000_000
+
+# A node in memory. `feature` is a place in a list of names, or LEAF.
+NODE_RECORD = np.dtype(
+    [
+        ("node", np.int32),
+        ("feature", np.int32),
+        ("threshold", np.float64),
+        ("missing_left", np.bool_),
+        ("gain", np.float64),
+        ("cover", np.int64),
+        ("node_value", np.float64),
+    ]
 )
+LEAF = -1
+
+
+class ModelsTooLarge(ValueError):
+    """Models that may not be sent to tasks together."""
+
+
+def check_size(n_nodes: int) -> None:
+    """Refuse models of more than MAX_NODES nodes."""
+    if n_nodes > MAX_NODES:
+        raise ModelsTooLarge(f"The models have more than {MAX_NODES} nodes; use fewer or shallower trees")
 
 
 class Node(NamedTuple):
@@ -43,31 +62,72 @@ class Node(NamedTuple):
         return ~(values > self.threshold) if self.missing_left else values <= self.threshold
 
 
-Tree = Mapping[int, Node]
+class Tree(Mapping[int, Node]):
+    """The nodes of one tree by position, held as one array of NODE_RECORD."""
 
+    def __init__(self, records: np.ndarray, names: Sequence[str]):
+        self.records = records[np.argsort(records["node"])]
+        self.names = names
 
-def _leaf_values(tree: Tree, columns: Columns) -> np.ndarray:
-    """The value of the leaf that each row reaches. Rows carry small leaf numbers, which numpy handles fastest."""
-    values: list[float] = []
-    leaf_number = np.min_scalar_type(len(tree)).type
+    @classmethod
+    def of(cls, nodes: Mapping[int, Node]) -> "Tree":
+        """The same nodes in compact form."""
+        if isinstance(nodes, cls):
+            return nodes
+        names = sorted({node.feature for node in nodes.values()} - {None})
+        places = {name: at for at, name in enumerate(names)} | {None: LEAF}
+        return cls(np.array([(at, places[node.feature], *node[1:]) for at, node in nodes.items()], NODE_RECORD), names)
 
-    def reached(position: int) -> np.ndarray:
-        node = tree[position]
-        if node.feature is None:
-            values.append(node.node_value)
-            return leaf_number(len(values) - 1)
-        left, right = reached(2 * position), reached(2 * position + 1)
-        return right - node.goes_left(columns) * (right - left)
+    def __getitem__(self, position: int) -> Node:
+        at = min(self.records["node"].searchsorted(position), len(self) - 1)
+        found, feature, *fields = self.records[at].item()
+        if found != position:
+            raise KeyError(position)
+        return Node(None if feature == LEAF else self.names[feature], *fields)
 
-    leaves = reached(1)
-    return np.take(values, leaves)
+    def __iter__(self) -> Iterator[int]:
+        return iter(self.records["node"].tolist())
 
+    def __len__(self) -> int:
+        return len(self.records)
 
-@dataclass(frozen=True)
+    @property
+    def features(self) -> list[str | None]:
+        """The name that each node splits on."""
+        return [None if feature == LEAF else self.names[feature] for feature in self.records["feature"].tolist()]
+
+
+class _Router:
+    """Leads a batch of rows down trees, one level per step, so that the cost follows a tree's depth, not its size."""
+
+    def __init__(self, columns: Columns, n_rows: int):
+        values = np.concatenate([np.zeros(n_rows), *columns.values()])
+        # A gap is NaN in the first half, where it goes right, and minus infinity in the second, where it goes left.
+        self._values = np.concatenate([values, np.fmax(values, -np.inf)])
+        self._starts = {name: at * n_rows for at, name in enumerate([None, *columns])}
+        self._rows = np.arange(n_rows)
+
+    def leaf_values(self, tree: Tree) -> np.ndarray:
+        nodes = tree.records
+        positions, is_leaf = nodes["node"].astype(np.int64), nodes["feature"] == LEAF
+        starts = [self._starts[name] for name in tree.features] + nodes["missing_left"] * (len(self._values) // 2)
+        # A leaf is its own right child, and no value is at most its threshold.
+        right = np.where(is_leaf, np.arange(len(nodes)), positions.searchsorted(2 * positions + 1))
+        thresholds = np.where(is_leaf, np.nan, nodes["threshold"])
+        at = right[0] - (self._values[starts[0] :][: len(self._rows)] <= thresholds[0])
+        for _ in range(int(positions[-1]).bit_length() - 2):
+            at = right[at] - (self._values[starts[at] + self._rows] <= thresholds[at])
+        return np.ascontiguousarray(nodes["node_value"])[at]
+
+
+@dataclass
 class TreeModel:
-    """The trees of one model, in boosting order."""
+    """The trees of one model, in boosting order. Any mapping from positions to nodes is accepted as a tree."""
 
-    trees: tuple[Tree, ...]
+    trees: Sequence[Tree]
+
+    def __post_init__(self) -> None:
+        self.trees = tuple(map(Tree.of, self.trees))
 
     @property
     def rounds(self) -> int:
@@ -76,7 +136,7 @@ class TreeModel:
     @property
     def features(self) -> list[str]:
         """The sorted names that the model splits on."""
-        return sorted({node.feature for tree in self.trees for node in tree.values()} - {None})
+        return sorted(set().union(*(tree.features for tree in self.trees)) - {None})
 
     def first(self, rounds: int) -> "TreeModel":
         """The model as it was after that many boosting rounds."""
@@ -84,32 +144,39 @@ class TreeModel:
 
     def margins(self, columns: Columns, n_rows: int) -> np.ndarray:
         """The log-odds of a batch of rows."""
-        return sum((_leaf_values(tree, columns) for tree in self.trees), np.zeros(n_rows))
+        return sum(map(_Router(columns, n_rows).leaf_values, self.trees), np.zeros(n_rows))
 
     def staged_margins(self, columns: Columns, n_rows: int) -> Iterator[np.ndarray]:
         """The log-odds of a batch of rows after each boosting round."""
-        margins = np.zeros(n_rows)
+        router, margins = _Router(columns, n_rows), np.zeros(n_rows)
         for tree in self.trees:
-            margins = margins + _leaf_values(tree, columns)
+            margins = margins + router.leaf_values(tree)
             yield margins
 
 
-def features_of(models: Iterable[TreeModel], *others: str) -> list[str]:
-    """The sorted names that any of the models splits on, together with `others`."""
+def inputs_of(models: Iterable[TreeModel], *others: str) -> list[str]:
+    """The sorted columns that a task needs to apply the models, with `others`. Checks that they may be sent there."""
+    models = list(models)
+    check_size(sum(len(tree) for model in models for tree in model.trees))
     return sorted({name for model in models for name in model.features}.union(others))
 
 
 def load_models(nodes: DataFrame) -> dict[int, TreeModel]:
     """The models of a node table by fold."""
-    rows = nodes.select("fold", "tree", "node", *Node._fields).limit(MAX_NODES + 1).toArrow()
-    if rows.num_rows > MAX_NODES:
-        raise ValueError(f"The models have more than {MAX_NODES} nodes; load fewer folds at a time")
+    rows = nodes.select("fold", "tree", *NODE_RECORD.names).limit(MAX_NODES + 1).toArrow()
+    check_size(rows.num_rows)
     if not rows.num_rows:
         raise ValueError("The node table holds no model")
-    folds: dict[int, dict[int, dict[int, Node]]] = defaultdict(lambda: defaultdict(dict))
-    for fold, tree, node, *fields in zip(*rows.to_pydict().values()):
-        folds[fold][tree][node] = Node(*fields)
-    return {fold: TreeModel(tuple(folds[fold][tree] for tree in sorted(folds[fold]))) for fold in sorted(folds)}
+    rows = rows.sort_by([("fold", "ascending"), ("tree", "ascending"), ("node", "ascending")])
+    features = rows["feature"].combine_chunks().dictionary_encode()
+    records, names = np.empty(rows.num_rows, NODE_RECORD), features.dictionary.to_pylist()
+    for field in NODE_RECORD.names:
+        records[field] = (features.indices.fill_null(LEAF) if field == "feature" else rows[field]).to_numpy()
+
+    roots, trees = np.flatnonzero(records["node"] == 1), defaultdict(list)
+    for fold, tree in zip(rows["fold"].take(roots).to_pylist(), np.split(records, roots[1:])):
+        trees[fold].append(Tree(tree, names))
+    return {fold: TreeModel(found) for fold, found in trees.items()}
 
 
 def fold_models(models: Mapping[int, TreeModel]) -> dict[int, TreeModel]:
@@ -119,10 +186,14 @@ def fold_models(models: Mapping[int, TreeModel]) -> dict[int, TreeModel]:
 
 def node_table(spark: SparkSession, models: Mapping[int, TreeModel]) -> DataFrame:
     """The inverse of `load_models`."""
-    nodes = (
-        (fold, number, position, *node)
-        for fold, model in sorted(models.items())
-        for number, tree in enumerate(model.trees, 1)
-        for position, node in sorted(tree.items())
-    )
-    return small_table(spark, ((node_id, *row) for node_id, row in enumerate(nodes, 1)), _NODE_SCHEMA)
+    listed = [(fold, number, tree) for fold in sorted(models) for number, tree in enumerate(models[fold].trees, 1)]
+    folds, numbers, trees = zip(*listed)
+    records, sizes = np.concatenate([tree.records for tree in trees]), list(map(len, trees))
+    columns = {
+        "node_id": np.arange(len(records)) + 1,
+        "fold": np.repeat(np.int32(folds), sizes),
+        "tree": np.repeat(np.int32(numbers), sizes),
+        **{field: np.ascontiguousarray(records[field]) for field in NODE_RECORD.names},
+        "feature": pa.array([name for tree in trees for name in tree.features], pa.string()),
+    }
+    return spark.createDataFrame(pa.table(columns))

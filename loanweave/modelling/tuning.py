@@ -13,8 +13,10 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanweave.concurrency import map_concurrently
 from loanweave.modelling.boosting import BoostingParams, TrainingSet
 from loanweave.modelling.stopping import METRICS
+from loanweave.modelling.trees import ModelsTooLarge
 from loanweave.modelling.validation import Budget, CrossValidation, cross_validate
 from loanweave.sources.tables import small_table
 
@@ -57,7 +59,6 @@ class Range:
 # The range that is searched for each parameter.
 SEARCH_SPACE = {
     "learning_rate": Range(0.01, 0.1, logarithmic=True),
-    "num_leaves": Range(20, 150),
     "max_depth": Range(3, 12),
     "min_child_samples": Range(10, 100),
     "feature_share": Range(0.5, 1.0),
@@ -71,7 +72,7 @@ Point = Mapping[str, float]
 
 @dataclass
 class Study:
-    """The trials of one search. A trial whose metric is undefined has failed and has no value."""
+    """The trials of one search. A trial has failed, and has no value, if its metric is undefined or its trees too large."""
 
     metric: str
     trials: list[tuple[BoostingParams, float | None]] = field(default_factory=list)
@@ -97,9 +98,17 @@ def tune(data: TrainingSet, budget: Budget = Budget(), space: Mapping[str, Range
             return {name: draws.random() for name in space}
         return {name: min(max(draws.gauss(share, _NEIGHBOUR_DISTANCE), 0.0), 1.0) for name, share in near.items()}
 
+    def validate(params: BoostingParams) -> CrossValidation:
+        try:
+            return cross_validate(data, [params], replace(budget, patience=budget.search_patience))[0]
+        except ModelsTooLarge as error:
+            log.warning("The trial with %s failed: %s", params, error)
+            return CrossValidation(params, [])
+
     def evaluate(points: Sequence[Point]) -> list[tuple[Point, CrossValidation]]:
         candidates = [BoostingParams(**{name: space[name].at(point[name]) for name in space}) for point in points]
-        return list(zip(points, cross_validate(data, candidates, replace(budget, patience=budget.search_patience))))
+        validations = map_concurrently(data.rows.sparkSession, validate, set(candidates))
+        return [(point, validations[params]) for point, params in zip(points, candidates)]
 
     n_opening = min(_OPENING_TRIALS, math.ceil(budget.trials / 2))
     # Two trials at a time keep the cluster busy and bound the trees that are held and sent to tasks.
@@ -115,7 +124,7 @@ def tune(data: TrainingSet, budget: Budget = Budget(), space: Mapping[str, Range
 
 
 def trial_table(spark: SparkSession, studies: Mapping[str, Study]) -> DataFrame:
-    """One row per study and trial. The two leaf penalties are null because the learner has none."""
+    """One row per study and trial. The leaf limit and the two leaf penalties are null because the learner has none."""
     rows = [
         (name, number, *map(asdict(params).get, _PARAMETER_TYPES), value)
         for name, study in studies.items()
