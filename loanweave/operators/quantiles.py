@@ -11,7 +11,7 @@ from loanweave.functions.scalar import flag, is_finite
 from loanweave.functions.sql_text import quote
 from loanweave.operators.columns import column_measures, name_at, select_columns, to_long
 from loanweave.operators.running import running_totals
-from loanweave.operators.sizing import TableSize, lookup_table, spread
+from loanweave.operators.sizing import TableSize, computed_once, lookup_table, spread
 from loanweave.sources.scratch import materialize
 
 # Veltkamp's splitting with this factor rounds a double to nine significant bits; it would overflow past the limit.
@@ -99,7 +99,7 @@ def cells_with_bounds(
     """The finite cells of the columns, each beside its column's lower_bound and upper_bound quantile."""
     bounds = exact_quantiles(df, columns, {"lower_bound": lower, "upper_bound": upper})
     cells = to_long(df, columns, keep).where(is_finite("value"))
-    return cells.join(lookup_table(bounds.select("position", "lower_bound", "upper_bound")), "position")
+    return cells.join(F.broadcast(computed_once(bounds.select("position", "lower_bound", "upper_bound"))), "position")
 
 
 def trim_quantiles(

@@ -53,18 +53,19 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return [row[key] for row in oversized.limit(_MAX_HOT_KEYS).collect()]
 
 
-def restrict_to_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def restrict_to_keys(child: DataFrame, parent: DataFrame, key: str, hot: list | None = None) -> DataFrame:
     """The rows of `child`, repeats included and unchanged, whose key occurs in `parent`.
 
     A small parent is broadcast. Otherwise the child's hot keys are decided one by one and filtered in
-    place, so that their rows never meet in one task; all other rows are shuffled.
+    place, so that their rows never meet in one task; all other rows are shuffled. A caller that knows the child's
+    `hot_keys` passes them as `hot`.
     """
     keys = parent.select(F.col(key).alias("_parent_key"))
     listed = F.col(key) == F.col("_parent_key")
     if keys.count() <= settings.broadcast_rows(child.sparkSession):
         return child.join(F.broadcast(keys), listed, "left_semi")
 
-    keys, hot = keys.distinct(), hot_keys(child, key)
+    keys, hot = keys.distinct(), hot_keys(child, key) if hot is None else hot
     if not hot:
         return child.join(keys, listed, "left_semi")
     hot_and_listed = [row[0] for row in keys.where(F.col("_parent_key").isin(hot)).collect()]
@@ -77,12 +78,13 @@ def restrict_via_bridge(leaf: DataFrame, bridge: DataFrame, parent: DataFrame, l
     return restrict_to_keys(leaf, restrict_to_keys(bridge.select(link, key), parent, key), link)
 
 
-def bridge_join(leaf: DataFrame, bridge: DataFrame, link: str, key: str) -> DataFrame:
+def bridge_join(leaf: DataFrame, bridge: DataFrame, link: str, key: str, hot: list | None = None) -> DataFrame:
     """Give each row of `leaf` once to every distinct `key` that the bridge lists for its `link`.
 
-    Aggregate `leaf` per link first, which removes its hot links. A link with very many owners is salted.
+    Aggregate `leaf` per link first, which removes its hot links. A link with very many owners is salted;
+    a caller that knows those links passes them as `hot`.
     """
-    owners, hot = bridge.select(link, key).distinct(), hot_keys(bridge, link)
+    owners, hot = bridge.select(link, key).distinct(), hot_keys(bridge, link) if hot is None else hot
     if not hot:
         return leaf.join(owners.hint("merge"), link)
     n_salts = F.when(F.col(link).isin(hot), leaf.sparkSession.sparkContext.defaultParallelism).otherwise(1)

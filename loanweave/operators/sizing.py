@@ -37,15 +37,14 @@ def held_in_plan(summary: DataFrame, max_rows: float = math.inf) -> DataFrame |
 
 
 def computed_once(summary: DataFrame) -> DataFrame:
-    """A narrow summary that several plans can use without computing it again."""
-    small = held_in_plan(summary)
-    return materialize(summary, "summary") if small is None else small
+    """A report of a few rows, such as one per column, as literals that several plans can use."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
 def lookup_table(summary: DataFrame) -> DataFrame:
-    """A narrow summary ready to be joined: broadcast within the limit, stored and shuffled beyond it."""
-    small = held_in_plan(summary)
-    return materialize(summary, "lookup") if small is None else F.broadcast(small)
+    """A narrow summary of any size, ready to be joined: stored once, and broadcast if the stored copy is small."""
+    stored = materialize(summary, "lookup")
+    return F.broadcast(stored) if stored.count() <= settings.broadcast_rows(summary.sparkSession) else stored
 
 
 def spread(df: DataFrame, cells_per_row: int, size: TableSize | None = None) -> DataFrame:

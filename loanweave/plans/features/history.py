@@ -181,10 +181,10 @@ ROLLUPS = {
 }
 
 
-def bureau_balance_totals(balances: DataFrame, bureau: DataFrame) -> DataFrame:
+def bureau_balance_totals(balances: DataFrame, bureau: DataFrame, hot_credits: list | None = None) -> DataFrame:
     """Totals per client over all months of all their credits. A credit with two owners counts for both."""
     per_credit = BUREAU_BALANCES.totals(balances, per=CREDIT)
-    return BUREAU_BALANCES.merge(bridge_join(per_credit, bureau, CREDIT, CLIENT))
+    return BUREAU_BALANCES.merge(bridge_join(per_credit, bureau, CREDIT, CLIENT, hot_credits))
 
 
 def history_features(tables: Mapping[str, DataFrame], source: str) -> DataFrame:

@@ -10,10 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loanweave.operators.relational import restrict_to_keys
+from loanweave.operators.relational import hot_keys, restrict_to_keys
 from loanweave.plans.features.history import BUREAU_BALANCES, CREDIT_CARDS, INSTALLMENTS, bureau_balance_totals
 from loanweave.sources import files
-from loanweave.sources.schemas import CREDIT
+from loanweave.sources.schemas import CLIENT, CREDIT
+from loanweave.sources.scratch import materialize
 from loanweave.streaming.arrivals import Arrivals
 from loanweave.streaming.feature_table import FeatureTable
 
@@ -39,10 +40,12 @@ def stream_bureau_balance_features(
     spark: SparkSession, arrivals: Arrivals, table_dir: str, bureau: DataFrame
 ) -> StreamingQuery:
     """Start merging arriving monthly statuses into the stored arrears of the owners that `bureau` lists."""
+    owners = materialize(bureau.select(CREDIT, CLIENT).distinct(), "credit-owners")
+    hot = hot_keys(owners, CREDIT)
 
     def totals_of(batch: DataFrame) -> DataFrame:
-        # Cutting the bureau table down first spares each batch a shuffle of all its rows.
-        return bureau_balance_totals(batch, restrict_to_keys(bureau, batch.select(CREDIT).distinct(), CREDIT))
+        # Cutting the owners down first spares each batch a shuffle of all of them.
+        return bureau_balance_totals(batch, restrict_to_keys(owners, batch.select(CREDIT).distinct(), CREDIT, hot), hot)
 
     return _keep_current(FeatureTable(spark, table_dir, BUREAU_BALANCES), arrivals, "bureau_balance", totals_of)
 
