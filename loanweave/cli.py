@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanweave.modelling.store import ReleaseError
 from loanweave.modelling.trees import FULL_MODEL
 from loanweave.modelling.validation import Budget
 from loanweave.operators.thresholds import Costs
@@ -20,8 +21,9 @@ from loanweave.plans.features.matrix import store_features
 from loanweave.plans.features.review import validate_features
 from loanweave.plans.preparation.job import preprocess_stored
 from loanweave.plans.scoring.explanations import shapley_attributions
+from loanweave.plans.scoring.new_applicants import score_new_applicants
 from loanweave.plans.scoring.predictions import export_calibrated_predictions, stored_models
-from loanweave.plans.training.release import publish_model
+from loanweave.plans.training.release import publish_baseline, publish_model
 from loanweave.sources.tables import read_table
 from loanweave.streaming import features, scores
 from loanweave.streaming.arrivals import Arrivals
@@ -38,6 +40,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--poll": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--bureau": {"required": True, "help": "folder with the bureau table"},
     "--models": {"required": True, "help": "folder with the model_nodes table"},
+    "--release": {"required": True, "help": "folder that the command train or publish wrote"},
     "--delivery": {"required": True, "help": "name of the delivery; each name is merged only once"},
 }
 _PACE = ("--files-per-batch", "--poll")
@@ -68,6 +71,14 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish_model(spark, args.input, args.output, budget, Costs(args.default_cost))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_baseline(spark, args.input, args.output, Budget(args.max_rounds), Costs(args.default_cost))
+
+
+def _score_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return score_new_applicants(spark, args.release, args.input, args.output)
+
+
 def _thresholds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return calibrate_and_choose_thresholds(spark, args.input, args.output, Costs(args.default_cost))
 
@@ -109,8 +120,10 @@ _COMMANDS = {
     "check-features": _Command("review the engineered features", _on_folders(validate_features), prints_result=True),
     "preprocess": _Command("clean the featured tables into model input", _on_folders(preprocess_stored)),
     "train": _Command("tune, train and publish a model", _train, ["--max-rounds", "--trials", "--default-cost"]),
+    "publish": _Command("publish an untuned model from raw tables", _publish, ["--max-rounds", "--default-cost"]),
+    "score-new": _Command("decide on new raw tables with a published release", _score_new, ["--release"]),
     "thresholds": _Command("calibrate a backtest and choose thresholds", _thresholds, ["--default-cost"], True),
-    "score": _Command("score new applicants with stored models", _on_folders(export_calibrated_predictions)),
+    "score": _Command("score raw applications with imported models", _on_folders(export_calibrated_predictions)),
     "explain": _Command("store the attributions of the best stored model", _on_folders(shapley_attributions)),
     "decide": _Command("run or resume all stages up to decisions", _decide, ["--max-rounds", "--default-cost"]),
     "stream-payments": _Command("merge arriving payments into stored features", _stream_payments, _PACE),
@@ -143,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. An absent input table ends the program with a one-line message."""
+    """Run one command. An absent input table or an unfit release ends the program with a one-line message."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanweave").setLevel(logging.INFO)
@@ -152,7 +165,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = _COMMANDS[args.command]
     try:
         result = command.run(spark, args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ReleaseError) as error:
         raise SystemExit(f"loanweave: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

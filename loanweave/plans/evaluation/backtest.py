@@ -1,12 +1,14 @@
 """How well the models in backtest_scores rank the clients who later defaulted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanweave.operators import comparison, ranking
 from loanweave.operators.relational import both_tails
 from loanweave.sources.schemas import CLIENT, LABEL
-from loanweave.sources.tables import read_table
+from loanweave.sources.tables import read_table, small_table
 
 BASELINE_SCORE = "base_proba"
 AUC_TUNED_SCORE = "auc_proba"
@@ -23,13 +25,20 @@ def read_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "backtest_scores")
 
 
+def for_every_score(report: DataFrame, scores: Sequence[str]) -> DataFrame:
+    """A report by score_name, with a row of nulls for each of the scores that has no value at all."""
+    names = small_table(report.sparkSession, zip(scores), "score_name string")
+    return names.join(report, "score_name", "left")
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four models by exact ROC AUC and average precision, per fold and pooled, with the best one marked."""
     scores = read_backtest(spark, data_dir)
-    return comparison.compare_models(
+    compared = comparison.compare_models(
         ranking.metrics_by_score(scores, LABEL, CANDIDATE_SCORES, ["fold"]),
         ranking.metrics_by_score(scores, LABEL, CANDIDATE_SCORES),
     )
+    return for_every_score(compared, CANDIDATE_SCORES).fillna({"is_best": False})
 
 
 def fold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +65,8 @@ def best_fold(spark: SparkSession, data_dir: str) -> int:
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC within 0.001 and average precision within 0.005 of every score, without ranking the rows."""
-    return ranking.approx_ranking_metrics(read_backtest(spark, data_dir), LABEL, ALL_SCORES)
+    estimates = ranking.approx_ranking_metrics(read_backtest(spark, data_dir), LABEL, ALL_SCORES)
+    return for_every_score(estimates, ALL_SCORES).fillna(0, ["n_rows", "n_defaults"])
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,13 +99,18 @@ def default_rate_by_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_by_band(clients, F.expr(f"coalesce({band}, 0)"), bands, LABEL)
 
 
-def default_rate_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default rate of card holders by their mean balance over limit, the limit taken plus 1."""
+def card_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled applicant with their mean card balance over limit as `use`, the limit taken plus 1."""
     utilization = F.try_divide("amt_balance", F.col("amt_credit_limit_actual") + 1)
     holders = read_table(spark, data_dir, "credit_card_balance").groupBy(CLIENT).agg(F.avg(utilization).alias("use"))
+    return _labelled(spark, data_dir, holders)
+
+
+def default_rate_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default rate of card holders by their `card_use`."""
     band = bucketize(F.col("use"), [*UTILIZATION_BANDS.values(), math.inf], closed="left")
     bands = small_table(spark, enumerate(UTILIZATION_BANDS), "band_index int, band string")
-    return rate_by_band(_labelled(spark, data_dir, holders), band, bands, LABEL)
+    return rate_by_band(card_use(spark, data_dir), band, bands, LABEL)
 
 
 def default_rate_by_history_count(spark: SparkSession, data_dir: str) -> DataFrame:

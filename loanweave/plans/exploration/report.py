@@ -9,7 +9,7 @@ from loanweave.concurrency import map_concurrently
 from loanweave.operators import missing
 from loanweave.operators.categories import value_counts
 from loanweave.operators.relational import distinct_keys, side_by_side
-from loanweave.plans.exploration import applications, behaviour
+from loanweave.plans.exploration import applications, behaviour, risk_drivers
 from loanweave.sources.schemas import APPLICATION_TABLES, CLIENT, HISTORY_TABLES, LABEL
 from loanweave.sources.scratch import new_folder
 from loanweave.sources.tables import load_tables, small_table, write_table
@@ -27,10 +27,15 @@ _REPORTS: dict[str, tuple[Report, ...]] = {
         applications.class_balance,
         applications.default_rate_by_age,
         applications.default_rate_by_category,
+        risk_drivers.applicant_distributions,
+    ),
+    "installments_payments": (
+        behaviour.client_lateness_by_class,
+        behaviour.delinquency_profile,
+        risk_drivers.late_days_distribution,
     ),
-    "installments_payments": (behaviour.client_lateness_by_class, behaviour.delinquency_profile),
     "bureau": (behaviour.bureau_profile,),
-    "credit_card_balance": (behaviour.default_rate_by_utilization,),
+    "credit_card_balance": (behaviour.default_rate_by_utilization, risk_drivers.card_use_distribution),
     "previous_application": (behaviour.default_rate_by_history_count,),
 }
 

@@ -15,8 +15,8 @@ from loanweave.plans.features.application import NOT_EMPLOYED, with_application_
 from loanweave.plans.features.matrix import (
     ENGINEERED_FEATURES,
     feature_family,
-    featured_train,
-    load_training_tables,
+    featured_split,
+    load_split_tables,
     numeric_featured_train,
 )
 from loanweave.sources.schemas import APPLICATION_TABLES, CLIENT, CREDIT, HISTORY_TABLES, LABEL, SPLIT
@@ -68,7 +68,7 @@ def negative_ratio_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to drop or keep each featured column that is more than half empty."""
-    train = checkpointed(featured_train(load_training_tables(spark, data_dir)))
+    train = checkpointed(featured_split(load_split_tables(spark, data_dir, "train"), "train"))
     return missing.missing_triage(train, LABEL, feature_family("column_name"))
 
 
@@ -84,9 +84,9 @@ def validate_features(spark: SparkSession, data_dir: str, output_dir: str | None
     Fails if attaching history changed the number of applicants, and stores reports on history coverage,
     the employment placeholder and the features per family.
     """
-    tables = load_training_tables(spark, data_dir)
+    tables = load_split_tables(spark, data_dir, "train")
     applications = tables[APPLICATION_TABLES["train"]]
-    train = checkpointed(featured_train(tables, without=column_names(applications, exclude=(CLIENT, LABEL))))
+    train = checkpointed(featured_split(tables, "train", without=column_names(applications, exclude=(CLIENT, LABEL))))
     if (n_featured := train.count()) != (n_applicants := applications.count()):
         raise ValueError(f"Attaching history turned {n_applicants} applicants into {n_featured} rows")
 

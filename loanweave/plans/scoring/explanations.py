@@ -26,7 +26,7 @@ def importance_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best_fold_model(spark: SparkSession, data_dir: str) -> tuple[int, TreeModel]:
-    fold, models = run_concurrently(spark, lambda: best_fold(spark, data_dir), lambda: stored_models(spark, data_dir))
+    models, fold = run_concurrently(spark, lambda: stored_models(spark, data_dir), lambda: best_fold(spark, data_dir))
     return fold, models[fold]
 
 

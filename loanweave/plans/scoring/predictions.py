@@ -1,6 +1,7 @@
 """Score applicants' raw values with the stored models, and check how those models behave."""
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +9,29 @@ from pyspark.sql import functions as F
 from loanweave.modelling.replay import metrics_by_round
 from loanweave.modelling.scoring import mean_probability, out_of_fold_probability
 from loanweave.modelling.stopping import METRICS, best_rounds
+from loanweave.modelling.store import RECORD_FILE, ReleaseError
 from loanweave.modelling.trees import FULL_MODEL, NODE_TABLE, TreeModel, fold_models, load_models
 from loanweave.modelling.validation import Budget
 from loanweave.operators.calibration import Calibrator
 from loanweave.operators.ranking import performance_by_group, score_agreement
 from loanweave.plans.applicants import read_split, read_splits, stack_splits
 from loanweave.plans.evaluation.backtest import RELEASED_SCORE, read_backtest
+from loanweave.sources import files
 from loanweave.sources.schemas import CLIENT, LABEL, SPLIT
-from loanweave.sources.scratch import new_folder
-from loanweave.sources.tables import read_table, write_table, write_tables
+from loanweave.sources.scratch import materialize, new_folder
+from loanweave.sources.tables import read_table, small_table, write_table, write_tables
 
 PREDICTION = "predicted_proba"
 OOF_PREDICTIONS = "oof_predictions"
 
 
 def stored_models(spark: SparkSession, folder: str) -> dict[int, TreeModel]:
-    """The models of a folder's node table, by fold."""
+    """The models of a folder's node table, by fold, which must have been fitted on raw application columns."""
+    if files.exists(spark, files.join(folder, RECORD_FILE)):
+        raise ReleaseError(
+            f"The models in {folder} were trained on cleaned features and cannot take raw columns; "
+            "use the command score-new, or score_new_applicants, with a published release"
+        )
     return load_models(read_table(spark, folder, NODE_TABLE))
 
 
@@ -41,18 +49,22 @@ def store_oof_predictions(train: DataFrame, models: Mapping[int, TreeModel], out
     return write_table(scored, output_dir, OOF_PREDICTIONS)
 
 
-def store_test_predictions(
-    applicants: DataFrame, models: Mapping[int, TreeModel], calibrator: Calibrator, output_dir: str
-) -> DataFrame:
-    """Score once, overwrite the three test prediction tables, and return the calibrated one."""
-    scores = _with_both_scores(applicants, models).select(
+def calibrated_scores(applicants: DataFrame, models: Mapping[int, TreeModel], calibrator: Calibrator) -> DataFrame:
+    """Each applicant's probability under the fold ensemble and under the full model, raw and calibrated."""
+    return _with_both_scores(applicants, models).select(
         CLIENT,
         F.col("ensemble").alias("ensemble_raw"),
         calibrator.apply("ensemble").alias("ensemble_calibrated"),
         F.col("full").alias("full_raw"),
         calibrator.apply("full").alias("full_calibrated"),
     )
-    stored = write_table(scores, output_dir, "test_predictions_calibrated")
+
+
+def store_test_predictions(
+    applicants: DataFrame, models: Mapping[int, TreeModel], calibrator: Calibrator, output_dir: str
+) -> DataFrame:
+    """Score once, overwrite the three test prediction tables, and return the calibrated one."""
+    stored = write_table(calibrated_scores(applicants, models, calibrator), output_dir, "test_predictions_calibrated")
     raw_tables = {
         "test_predictions": stored.select(CLIENT, F.col("ensemble_raw").alias(PREDICTION)),
         "test_predictions_full": stored.select(CLIENT, F.col("full_raw").alias(PREDICTION)),
@@ -63,8 +75,8 @@ def store_test_predictions(
 
 def export_calibrated_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score all new applicants, calibrate the scores on the backtest, and store the prediction tables."""
+    models, applicants = stored_models(spark, data_dir), read_split(spark, data_dir, "test")
     calibrator = Calibrator.fit(read_backtest(spark, data_dir), LABEL, RELEASED_SCORE)
-    applicants, models = read_split(spark, data_dir, "test"), stored_models(spark, data_dir)
     return store_test_predictions(applicants, models, calibrator, output_dir or new_folder(spark, "predictions"))
 
 
@@ -83,7 +95,8 @@ def ensemble_full_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's ranking quality and error rates per gender code, to reveal unequal treatment."""
     score = mean_probability(stored_models(spark, data_dir)[FULL_MODEL]).alias(PREDICTION)
-    scored = read_split(spark, data_dir, "train").select("code_gender", LABEL, score)
+    # Ranking a large table reads it three times, so the scores are stored first.
+    scored = materialize(read_split(spark, data_dir, "train").select("code_gender", LABEL, score), "scores")
     return performance_by_group(scored, LABEL, PREDICTION, "code_gender")
 
 
@@ -97,7 +110,8 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str, patience: int = Bu
         F.expr(f"stack({len(METRICS)}, {per_metric})").alias("metric", "value"),
     )
     is_defined = F.col("best.value").isNotNull()
-    return best_rounds(curves, "value", patience, ["fold", "metric"]).select(
+    listed = small_table(spark, product(models, METRICS), "fold int, metric string")
+    return listed.join(best_rounds(curves, "value", patience, listed.columns), listed.columns, "left").select(
         "fold",
         "metric",
         F.when(is_defined, F.col("best.round")).alias("best_round"),

@@ -48,6 +48,11 @@ def test_stages_chain_through_their_stored_tables(spark, tiny_dir, tmp_path):
     cli.main(["train", processed, release, "--max-rounds", "1", "--trials", "1"])
     assert ModelRelease.load(spark, release).full_model.rounds == 1
     assert decide(read_table(spark, processed, "test_processed"), release, release).dropna().count() == 20
+    cli.main(["score-new", tiny_dir, str(tmp_path / "new"), "--release", release])
+    assert read_table(spark, str(tmp_path / "new"), "decisions").dropna().count() == 20
+    for command in (["score", release], ["explain", release], ["stream-scores", "--models", release, tiny_dir]):
+        with pytest.raises(SystemExit, match="cleaned features.*score-new"):
+            cli.main([*command, str(tmp_path / "refused")])
 
 
 def test_a_stream_command_ends_when_the_files_are_used_up(spark, tiny_dir, tmp_path):

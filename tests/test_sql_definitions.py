@@ -6,7 +6,7 @@ import pytest
 
 from loanweave.plans.datasets import storage, subsets
 from loanweave.plans.evaluation import backtest, decisions
-from loanweave.plans.exploration import applications, behaviour, report, tables
+from loanweave.plans.exploration import applications, behaviour, report, risk_drivers, tables
 from loanweave.plans.features import application, history, matrix, review
 from loanweave.plans.preparation import job, steps
 from loanweave.plans.scoring import explanations, predictions
@@ -17,7 +17,7 @@ SQL = sql_definitions()
 MODULES = (
     *(storage, subsets),
     *(backtest, decisions),
-    *(applications, behaviour, report, tables),
+    *(applications, behaviour, report, risk_drivers, tables),
     *(application, history, matrix, review),
     *(job, steps),
     *(explanations, predictions),

@@ -3,13 +3,15 @@
 from dataclasses import asdict, replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 
+from loanweave.modelling import boosting, trees
 from loanweave.modelling.boosting import BoostingParams, fit_classifier, train_boosted, training_set
 from loanweave.modelling.scoring import mean_probability
 from loanweave.modelling.store import ModelRelease
 from loanweave.modelling.tuning import SEARCH_SPACE, search_history, trial_table, tune
-from loanweave.modelling.validation import Budget, cross_validate
+from loanweave.modelling.validation import Budget, CrossValidation, FoldResult, cross_validate, refit_full
 from loanweave.operators.ranking import ranking_metrics
 from loanweave.plans.sql_definitions import sql_definitions
 from loanweave.plans.training import experiments
@@ -32,13 +34,13 @@ def data(labelled):
 
 
 def test_node_format_scores_exactly_like_mllib(data):
-    params = BoostingParams(learning_rate=0.3, num_leaves=9, max_depth=6, feature_share=0.7, row_share=0.8)
+    params = BoostingParams(learning_rate=0.3, max_depth=3, feature_share=0.7, row_share=0.8)
     expected = fit_classifier(data, params, 4).transform(data.vectors).select("id", vector_to_array("probability")[1])
     model = train_boosted(data, params, 4)
     assert dict(rows(data.rows.select("id", mean_probability(model)))) == pytest.approx(dict(rows(expected)))
     for tree in model.trees:
         splits = {position: node for position, node in tree.items() if node.feature}
-        assert 1 < len(tree) - len(splits) <= 9
+        assert 1 < len(tree) - len(splits) <= 8
         assert all(node.cover == tree[2 * at].cover + tree[2 * at + 1].cover for at, node in splits.items())
 
 
@@ -53,6 +55,57 @@ def test_models_grow_until_patience_runs_out_and_skip_their_fold(data):
         assert fold.roc_auc > 0.95
 
 
+def test_patience_ends_a_fold_long_before_the_default_limit(labelled):
+    data, budget = training_set(labelled, "id", "y", ["a"], n_folds=2), Budget(patience=3)
+    (validation,) = cross_validate(data, [BoostingParams(learning_rate=0.5, max_depth=1, max_bins=8)], budget)
+    for fold in validation.folds:
+        assert fold.best_round + budget.patience <= fold.grown.rounds < 40 < budget.max_rounds
+
+
+def test_every_searched_value_reaches_the_learner(data):
+    params = BoostingParams(**{name: limits.at(0.95) for name, limits in SEARCH_SPACE.items()})
+    learner = fit_classifier(data, params, 1)
+    assert params.max_depth == 12
+    assert asdict(params) == pytest.approx(
+        {
+            "learning_rate": learner.getStepSize(),
+            "max_depth": learner.getMaxDepth(),
+            "min_child_samples": learner.getMinInstancesPerNode(),
+            "feature_share": float(learner.getFeatureSubsetStrategy()),
+            "row_share": learner.getSubsamplingRate(),
+            "min_split_gain": learner.getMinInfoGain() * data.total_weight,
+            "max_bins": learner.getMaxBins(),
+        }
+    )
+
+
+def test_trees_do_not_depend_on_the_number_of_cores(labelled, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_PARTITION_CELLS", 600)
+    models = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = training_set(labelled, "id", "y")
+        assert data.vectors.rdd.getNumPartitions() == 4
+        models.append(train_boosted(data, BoostingParams(max_depth=2, row_share=0.7), 2))
+    assert models[0] == models[1]
+
+
+def test_the_full_model_gets_a_tenth_more_trees(data):
+    folds = [FoldResult(fold, trees.TreeModel(()), best_round) for fold, best_round in enumerate((10, 13))]
+    assert refit_full(data, CrossValidation(BoostingParams(max_depth=1), folds)).rounds == 12
+
+
+def test_a_trial_whose_trees_are_too_large_fails_alone(spark, data, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_NODES", 2)
+    trials = trial_table(spark, tune(data, Budget(max_rounds=1, trials=1)))
+    assert rows(trials, "study", "trial_value") == [("ap", None), ("auc", None)]
+
+
+def test_ten_thousand_rows_give_a_held_out_auc_of_at_least_80_percent(spark, large_dir, tmp_path):
+    experiments.cross_validated_scores(spark, large_dir, str(tmp_path), SHORT)
+    assert keyed(read_table(spark, str(tmp_path), "fold_metrics"), "fold")[None].roc_auc >= 0.8
+
+
 def test_pure_noise_earns_no_held_out_skill(labelled):
     data = training_set(labelled, "id", "y", ["noise"], n_folds=2)
     (validation,) = cross_validate(data, [BoostingParams(min_child_samples=1)], SHORT)
@@ -67,7 +120,7 @@ def test_the_same_seed_gives_the_same_search_in_any_row_order(spark, labelled, d
     assert sorted(trials) == [("ap", 0), ("ap", 1), ("auc", 0), ("auc", 1)]
     for trial in trials.values():
         assert all(limits.low <= trial[name] <= limits.high for name, limits in SEARCH_SPACE.items())
-        assert (trial.reg_alpha, trial.reg_lambda) == (None, None)
+        assert (trial.num_leaves, trial.reg_alpha, trial.reg_lambda) == (None, None, None)
 
 
 def test_search_history_skips_failed_trials_and_marks_the_first_best(spark):

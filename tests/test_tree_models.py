@@ -6,12 +6,13 @@ from itertools import combinations
 
 import pytest
 
-from loanweave.modelling import shapley
+from loanweave.modelling import shapley, trees
 from loanweave.modelling.importance import feature_importance
-from loanweave.modelling.replay import metrics_by_round
+from loanweave.modelling.replay import metrics_by_round, score_runs
 from loanweave.modelling.scoring import margin, mean_probability
 from loanweave.modelling.stopping import best_rounds
-from loanweave.modelling.trees import Node, TreeModel, load_models, node_table
+from loanweave.modelling.trees import ModelsTooLarge, Node, TreeModel, load_models, node_table
+from loanweave.operators.sizing import TableSize
 from loanweave.plans.applicants import read_split
 from loanweave.plans.evaluation.backtest import best_fold
 from loanweave.plans.scoring import explanations
@@ -98,8 +99,39 @@ def test_a_model_of_one_leaf_scores_and_has_nothing_to_explain(model, table):
     assert shapley.attributions(table, leaf, "id").count() == 0
 
 
-def test_rows_are_scored_once_even_below_a_null_filter(spark, tiny_dir):
-    assert plan_of(performance_by_gender(spark, tiny_dir)).count("ArrowEvalPython") == 1
+def test_rows_are_scored_once_even_below_a_null_filter(model, table):
+    scored = table.repartition(2).select(margin(model).alias("score")).where("score IS NOT NULL")
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+
+
+def test_the_report_by_gender_scores_each_row_once(spark, tiny_dir, either_plan, monkeypatch):
+    n_scored, margins = spark.sparkContext.accumulator(0), TreeModel.margins
+
+    def counted(self, columns, n_rows):
+        n_scored.add(n_rows)
+        return margins(self, columns, n_rows)
+
+    counting = type("Counting", (TreeModel,), {"margins": counted})
+    monkeypatch.setattr(trees, "TreeModel", counting)
+    assert performance_by_gender(spark, tiny_dir).collect()
+    assert n_scored.value == 120
+
+
+def test_loaded_and_fresh_models_pass_the_same_size_check(spark, model, table, monkeypatch):
+    nodes = node_table(spark, {0: model})
+    monkeypatch.setattr(trees, "MAX_NODES", nodes.count() - 1)
+    for use in (lambda: load_models(nodes), lambda: margin(model), lambda: shapley.attributions(table, model, "id")):
+        with pytest.raises(ModelsTooLarge):
+            use()
+
+
+def test_replay_shuffles_no_more_rows_than_scores_however_many_ranges(spark, model, small_limits):
+    values = (f"pmod(hash(id, '{name}'), 5) - 2D AS {name}" for name in FEATURES)
+    df = spark.range(2000, numPartitions=40).selectExpr(*values, "int(id % 7 = 0) AS y")
+    runs = score_runs(df, [model], "y", None, TableSize.of(df)).toPandas()
+    assert runs["range"].nunique() > 25
+    assert runs.n_rows.min() > 0
+    assert len(runs) <= runs.n_rows.sum() == 2000 * model.rounds
 
 
 def test_attributions_are_the_exact_shapley_values(model, records, table):
