@@ -46,13 +46,14 @@ def _compare_tiles(placed: DataFrame, payloads: DataFrame, matches: Matcher) ->
     """Links from members placed in a `block` of their group, once for each `other` block that they must meet."""
 
     def compare(batches: Batches) -> Batches:
-        for batch in batches:
-            found: list[Links] = []
+        # Contracting over the whole partition makes the output the same in every attempt, whatever the row order.
+        found: list[Links] = []
+        for batch in filter(len, batches):
             for left, right in zip(batch["left"], batch["right"]):
                 left, right = dict(left.as_py()), dict(right.as_py())
                 found += [_links_across(left, right, matches)] if right else _links_within(left, matches)
-            if found:
-                yield pa.record_batch(list(contract(*map(np.concatenate, zip(*found)))), ["node", "root"])
+            found = [contract(*map(np.concatenate, zip(*found)))]
+        return (pa.record_batch(list(links), ["node", "root"]) for links in found)
 
     def side(on_it: Column) -> Column:
         return F.map_from_entries(F.collect_list(F.when(on_it, F.struct("node", "payload"))))
