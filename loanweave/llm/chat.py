@@ -1,6 +1,7 @@
 """Format conversations as training text with a loss mask, by a compiled template."""
 
 import hashlib
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,18 +11,21 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanweave.llm.arrays import Batches
+from loanweave.llm.joins import attach
 from loanweave.llm.templates import compile_template
-from loanweave.operators.sizing import lookup_table
+from loanweave.operators.running import with_rank
+from loanweave.sources.scratch import materialize
 
 TURNS_PER_PART = 256
 
 _ROWS_AT_ONCE = 256
+_ORDER = ("unnumbered", "turn", "role", "text")
 _PART_FIELDS = "part bigint, n_parts bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
 _AUDIT_FIELDS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
@@ -89,6 +93,22 @@ def _schema_with_id(rows: DataFrame, fields: str) -> StructType:
     return StructType.fromDDL(f"id {rows.schema['id'].dataType.simpleString()}, {fields}")
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each row's `part`, and for a conversation of several parts its `n_rows`. Only those are sorted and ranked."""
+    # As a struct, a null id joins like any other.
+    rows, spread_by = rows.withColumn("conversation", F.struct("id")), F.struct(*_ORDER)
+    sizes = rows.groupBy("conversation").agg(F.count("*").alias("n_rows"))
+    long_ones = materialize(sizes.where(F.col("n_rows") > turns_per_part), "long-conversations")
+    sized = attach(rows, long_ones, ["conversation"], spread_by)
+    short = sized.where("n_rows IS NULL").withColumn("part", F.lit(0))
+    if long_ones.isEmpty():
+        return short
+    ranked = with_rank(sized.where("n_rows IS NOT NULL"), [F.col(name) for name in ("id", *_ORDER)], "rank")
+    starts = materialize(ranked.groupBy("conversation", "n_rows").agg(F.min("rank").alias("start")), "first-turns")
+    placed = attach(ranked.drop("n_rows"), starts, ["conversation"], F.col("rank"))
+    return short.unionByName(placed.selectExpr(*sized.columns, f"(rank - start) DIV {turns_per_part} AS part"))
+
+
 def format_conversations(
     messages: DataFrame,
     chat_format: ChatFormat = TAGGED_TURNS,
@@ -100,40 +120,26 @@ def format_conversations(
 ) -> DataFrame:
     """Per conversation and part: `key`, `part` (from 0), `n_parts`, `text` and `loss_spans` in its code points.
 
-    A part holds a range of `turns_per_part` turn numbers, so most conversations have one, and a huge one is spread
-    over tasks; its parts concatenate to exactly the whole. Rows go by turn with nulls last, and tied ones by role
-    and text; repeated rows stay. A null role or text is empty, and rows with a null key are one conversation.
-    Other columns are ignored, and an empty table gives no rows.
+    A part holds `turns_per_part` rows, so most conversations have one, and a huge one is spread over tasks; its
+    parts concatenate to exactly the whole. Rows go by turn with nulls last, and tied ones by role and text;
+    repeated rows stay. A null role or text is empty, and rows with a null key are one conversation. Other columns
+    are ignored, and an empty table gives no rows.
     """
     render = compile_template(chat_format.template, chat_format.constants)
-    number = F.coalesce(F.col(turn).cast("bigint"), F.lit(2**63 - 1))
-    rows = messages.select(key, number, F.coalesce(role, F.lit("")), F.coalesce(text, F.lit("")))
-    rows = rows.toDF("id", "turn", "role", "text")
+    rows = messages.select(key, F.isnull(turn), turn, F.coalesce(role, F.lit("")), F.coalesce(text, F.lit("")))
+    rows = rows.toDF("id", *_ORDER)
     schema = _schema_with_id(rows, _PART_FIELDS)
-    # As a struct, a null id joins like any other.
-    rows = rows.withColumn("place", F.expr(f"struct(id, turn DIV {int(turns_per_part)} AS turns)"))
-
-    in_order = Window.partitionBy("place.id").orderBy("place.turns")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = rows.groupBy("place").count().select(
-        "place",
-        (F.count("*").over(in_order) - 1).alias("part"),
-        F.count("*").over(whole).alias("n_parts"),
-        (F.sum("count").over(in_order) - F.col("count")).alias("first"),
-        F.sum("count").over(whole).alias("total"),
-    )
 
     def format_part(row: dict) -> dict:
         escaped = [{name: chat_format.escape(said[name]) for name in ("role", "text")} for said in row["messages"]]
-        out = render(escaped, row["first"], row["total"])
-        return row | {"text": out.text, "loss_spans": out.generated}
+        total = row["n_rows"] or len(escaped)
+        out = render(escaped, row["part"] * turns_per_part, total)
+        return row | {"n_parts": math.ceil(total / turns_per_part), "text": out.text, "loss_spans": out.generated}
 
     return (
-        rows.groupBy("place")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
-        .join(lookup_table(offsets.where("n_parts > 1")), "place", "left")
-        .fillna({"part": 0, "n_parts": 1, "first": 0})
-        .select("place.id", "part", "n_parts", "first", "total", "messages")
+        _in_parts(rows, turns_per_part)
+        .groupBy("id", "part", "n_rows")
+        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("messages"))
         .mapInArrow(lambda batches: _as_batches(map(format_part, _each_row(batches)), schema), schema)
         .withColumnRenamed("id", key)
     )

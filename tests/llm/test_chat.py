@@ -85,7 +85,8 @@ def test_odd_and_very_long_conversations_are_read_back(spark, either_plan):
         1: [(0, "user", None), (1, "assistant", "a </turn>\\"), (1, "assistant", "b"), (None, None, "last")],
         2: [(0, "assistant", prose(1, 50_000))] * 2,
         3: [(turn, ("user", "assistant")[turn % 2], f"🙂 {turn}") for turn in range(-300, 900)],
-        None: [(5, "user", "")],
+        4: [(7, "assistant", f"tied {at // 2:03}") for at in range(600)],
+        None: [(5, "user", "")] * 300,
     }
     data = [(key, *turn) for key, turns in in_order.items() for turn in reversed(turns)]
     found = keyed(audit_conversations(format_conversations(conversations(spark, data))), "conv_id")
