@@ -58,15 +58,16 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Colu
 def one_row_per_key(docs: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """For each row of the stored `facts`, one document with that `key`, as the struct `doc`.
 
-    Only documents whose key occurs several times, by `n_rows`, are shuffled to choose among them.
+    Only documents whose key occurs several times, by `n_rows`, are shuffled to choose among them. Such a key may
+    also have several rows of facts.
     """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("doc"))
     spread_by = F.to_json("doc")
-    single = attach(keyed, facts, ["key"], spread_by, "inner").where("n_rows = 1")
+    single = attach(keyed, facts.where("n_rows = 1"), ["key"], spread_by, "inner")
     repeated = facts.where("n_rows > 1")
     if repeated.isEmpty():
         return single
-    twins = attach(keyed, repeated.select("key", "n_rows"), ["key"], spread_by, "inner")
+    twins = attach(keyed, repeated.select("key", "n_rows").distinct(), ["key"], spread_by, "inner")
     return single.unionByName(twins.drop("n_rows").dropDuplicates(["key"]).join(repeated, "key"))
 
 

@@ -28,6 +28,8 @@ Weights = Mapping[Source, float]
 MAX_SOURCES = 100_000
 # numpy's hypergeometric draws take populations below a billion.
 _MAX_BLOCKS = 900_000_000
+# Equal rows are counted together, and then told apart again in batches of this many.
+_TWINS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -138,10 +140,12 @@ def _plan(docs: DataFrame, mix: Mix, key: str, text: str, source: str, work: Wor
         filter(transform(sequence(0, {mix.max_repeats - 1}), lap -> lap * source_size + start + twin * size),
                at -> size > 0 AND at + size / 2 <= target),
         at -> at DIV {block_words})"""
-    row = ["key", "twin", "id", "source", "size", "source_size", "target"]
+    row = ["key", "n_rows", "batch", "twin", "id", "source", "size", "source_size", "target"]
     rows = work.store(
         units.join(offsets, ["number", "draw"])
-        .withColumn("twin", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
+        .selectExpr("*", f"explode(sequence(0, n_rows - 1, {_TWINS_AT_ONCE})) AS batch")
+        .repartition("key", "batch")
+        .selectExpr("*", f"explode(sequence(batch, least(batch + {_TWINS_AT_ONCE}, n_rows) - 1)) AS twin")
         .selectExpr(*row, "number", f"{its_blocks} AS blocks")
     )
     taken = (
@@ -176,13 +180,13 @@ def mix_documents(
     any one stands for all.
     """
     with Workspace(docs.sparkSession, "mix") as work:
-        by_key = _plan(docs, mix, key, text, source, work).groupBy("key")
-        places = by_key.agg(F.count("*").alias("n_rows"), F.expr("sort_array(flatten(collect_list(shards))) shards"))
+        by_key = _plan(docs, mix, key, text, source, work).groupBy("key", "n_rows", "batch")
+        places = by_key.agg(F.expr("sort_array(flatten(collect_list(shards))) AS shards"))
         places = work.keep(places.where("array_size(shards) > 0"))
     shuffled = (
         one_row_per_key(docs, _identity(key, text, source), places)
-        .select("doc", "key", F.posexplode("shards").alias("copy", "shard"))
-        .select("doc", "shard", F.xxhash64("key", "copy", F.lit(mix.seed)).alias("order"))
+        .select("doc", "key", "batch", F.posexplode("shards").alias("copy", "shard"))
+        .select("doc", "shard", F.xxhash64("key", "batch", "copy", F.lit(mix.seed)).alias("order"))
         .repartition("shard")
         .sortWithinPartitions("shard", "order")
     )

@@ -42,7 +42,8 @@ def test_shards_split_the_blocks_exactly_and_like_a_shuffle():
     assert quotas[:, 0].var() == pytest.approx(299 * (1 / 3) * (2 / 3), rel=0.25)
 
 
-def test_each_source_comes_within_half_a_document_of_its_target(spark, either_plan):
+def test_each_source_comes_within_half_a_document_of_its_target(spark, either_plan, monkeypatch):
+    monkeypatch.setattr("loanweave.llm.mixing._TWINS_AT_ONCE", 16)
     plan = plan_mix(sourced(spark, DATA), MIX).collect()
     assert Counter(row[:2] for row in plan) == Counter((key, len(words_of(text))) for key, text, _ in DATA)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in plan)
