@@ -3,12 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanweave.sources import files
 
 _CHOOSING_FOLDER = threading.Lock()
+_CHANGING_SETTING = threading.Lock()
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,6 +47,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of several threads, only the one that turned the setting on turns it off again."""
+    with _CHANGING_SETTING:
+        was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _CHANGING_SETTING:
+                spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 class Workspace:
     """The intermediate tables of a job of many steps, for use in a `with` block.
 
@@ -73,10 +90,6 @@ class Workspace:
         return self._write(df, new_folder(self.spark, self._purpose))
 
     def _write(self, df: DataFrame, path: str) -> DataFrame:
-        before = self.spark.conf.get(_RELEASE_SHUFFLES)
-        self.spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(self.spark):
             df.write.parquet(path)
-        finally:
-            self.spark.conf.set(_RELEASE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
