@@ -7,8 +7,9 @@ from loanweave.concurrency import run_concurrently
 from loanweave.modelling import importance, shapley
 from loanweave.modelling.scoring import mean_probability
 from loanweave.modelling.trees import NODE_TABLE, TreeModel
+from loanweave.operators.relational import restrict_to_keys
 from loanweave.plans.applicants import read_split
-from loanweave.plans.evaluation.backtest import best_fold
+from loanweave.plans.evaluation.backtest import RELEASED_SCORE, best_fold, read_backtest
 from loanweave.plans.scoring.predictions import PREDICTION, stored_models
 from loanweave.sources.schemas import CLIENT, LABEL
 from loanweave.sources.scratch import materialize, new_folder
@@ -57,3 +58,15 @@ def extreme_case_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_split(spark, data_dir, "train")
     scored = materialize(train.select(CLIENT, LABEL, mean_probability(model).alias(PREDICTION)), "scores")
     return shapley.explain_extremes(train, scored, PREDICTION, model, CLIENT)
+
+
+def backtest_case_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best fold model's factors for the earlier clients with the highest and lowest out-of-fold score.
+
+    Only clients whose application is on file can be explained, so only they are considered.
+    """
+    _, model = _best_fold_model(spark, data_dir)
+    applications = read_table(spark, data_dir, "backtest_applications")
+    scores = read_backtest(spark, data_dir).select(CLIENT, LABEL, RELEASED_SCORE)
+    on_file = restrict_to_keys(scores, applications, CLIENT)
+    return shapley.explain_extremes(applications, on_file, RELEASED_SCORE, model, CLIENT)

@@ -14,11 +14,11 @@ from loanweave.modelling.stopping import best_rounds
 from loanweave.modelling.trees import ModelsTooLarge, Node, TreeModel, load_models, node_table
 from loanweave.operators.sizing import TableSize
 from loanweave.plans.applicants import read_split
-from loanweave.plans.evaluation.backtest import best_fold
+from loanweave.plans.evaluation.backtest import best_fold, read_backtest
 from loanweave.plans.scoring import explanations
 from loanweave.plans.scoring.predictions import performance_by_gender, stored_models
 from loanweave.plans.sql_definitions import sql_definitions
-from loanweave.sources.tables import small_table
+from loanweave.sources.tables import read_table, small_table
 from tests.support import keyed, plan_of, rows, run_sql
 
 FEATURES = ["a", "b", "c", "d", "e", "f"]
@@ -191,6 +191,17 @@ def test_extreme_cases_are_the_highest_and_lowest_margins(spark, tiny_dir):
     )
 
 
+def test_backtest_cases_are_chosen_by_score_and_explained_by_the_best_model(spark, tiny_dir):
+    stored_model = stored_models(spark, tiny_dir)[best_fold(spark, tiny_dir)]
+    clients = read_table(spark, tiny_dir, "backtest_applications").join(read_backtest(spark, tiny_dir), "sk_id_curr")
+    clients = clients.orderBy("sk_id_curr").collect()
+    extremes = [pick(clients, key=lambda row: row.raw_proba) for pick in (max, min)]
+    cases = explanations.backtest_case_explanations(spark, tiny_dir).toPandas().groupby("sk_id_curr")
+    assert (cases.attribution.sum() + cases.base_value.first()).to_dict() == pytest.approx(
+        {row.sk_id_curr: direct_margin(stored_model, row.asDict()) for row in extremes}
+    )
+
+
 def test_replay_measures_each_model_on_its_own_fold(spark, either_plan):
     def stump(sign):
         split, left, right = Node("x", 49.5, False, 1.0, 2, 0.0), *(Node(None, 0, False, 0, 1, v) for v in (0, sign))
