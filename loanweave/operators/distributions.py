@@ -13,7 +13,7 @@ from loanweave.functions.scalar import grade, holds, is_finite, percent
 from loanweave.functions.sql_text import quote
 from loanweave.operators.columns import column_list, column_measures, name_at, select_columns, to_long
 from loanweave.operators.quantiles import cells_with_bounds, exact_quantiles
-from loanweave.operators.sizing import lookup_table
+from loanweave.operators.sizing import computed_once, lookup_table
 
 PROFILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -142,13 +142,12 @@ def histogram(df: DataFrame, column: str, by: Sequence[str] = (), bins: int = 50
     values = df.select(F.struct(*by).alias("group"), F.col(column).cast("double").alias("value"))
     values = values.where(is_finite("value"))
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = lookup_table(
-        values.groupBy("group").agg(
-            (F.min("value") - padding).alias("low"),
-            (F.max("value") + padding).alias("high"),
-            F.count("*").alias("n_values"),
-        )
+    ranges = values.groupBy("group").agg(
+        (F.min("value") - padding).alias("low"),
+        (F.max("value") + padding).alias("high"),
+        F.count("*").alias("n_values"),
     )
+    ranges = lookup_table(ranges) if by else F.broadcast(computed_once(ranges))
     bin_of_value = F.expr(f"int(least(floor({bins} * (value - low) / (high - low)), {bins - 1})) AS bin")
     counts = values.join(ranges, "group").groupBy("group", bin_of_value).count()
     grid = ranges.selectExpr("*", f"(high - low) / {bins} AS width", f"explode(sequence(0, {bins - 1})) AS bin")

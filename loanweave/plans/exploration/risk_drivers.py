@@ -1,9 +1,10 @@
 """Histograms of what is known to drive risk: age, income, credit, card use and late payments."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanweave.concurrency import map_concurrently
+from loanweave.operators.columns import to_long
 from loanweave.operators.distributions import histogram
 from loanweave.operators.quantiles import trim_quantiles
 from loanweave.operators.relational import union_all
@@ -20,37 +21,33 @@ MAX_CARD_USE = 2
 MAX_LATE_DAYS = 120
 
 
-def _histogram(rows: DataFrame, measure: Column, value: Column, bins: int = 50) -> DataFrame:
-    """By class if the rows have a label, and otherwise for 'all'."""
-    client_class = F.when(F.col(LABEL) == 1, "default").otherwise("other") if LABEL in rows.columns else F.lit("all")
-    cells = rows.select(measure.alias("measure"), client_class.alias("client_class"), value.alias("value"))
-    return histogram(cells, "value", ["measure", "client_class"], bins)
+def _histograms(cells: DataFrame, bins: int = 50) -> DataFrame:
+    """One per column_name of cells in long form: by class if they have a label, and otherwise for 'all'."""
+    client_class = F.when(F.col(LABEL) == 1, "default").otherwise("other") if LABEL in cells.columns else F.lit("all")
+    grouped = cells.select(F.col("column_name").alias("measure"), client_class.alias("client_class"), "value")
+    return histogram(grouped, "value", ["measure", "client_class"], bins)
 
 
 def applicant_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age and credit by class, and income and credit burden without their top 5%."""
+    """Completed years of age and credit by class, and income and credit burden without their top 5%."""
     train = with_application_features(read_split(spark, data_dir, "train"))
+    train = train.withColumn("age_years", (-F.col("days_birth") / DAYS_PER_YEAR).try_cast("bigint"))
+    ages, credits = (to_long(train, [name], [LABEL]) for name in ("age_years", "amt_credit"))
     trimmed = trim_quantiles(train, ["amt_income_total", "credit_income_ratio"], [LABEL], 0.0, MAX_MONEY_QUANTILE)
-    return union_all(
-        [
-            _histogram(train, F.lit("age_years"), (-F.col("days_birth") / DAYS_PER_YEAR).try_cast("bigint"), bins=40),
-            _histogram(train, F.lit("amt_credit"), F.col("amt_credit")),
-            _histogram(trimmed, F.col("column_name"), F.col("value")),
-        ]
-    )
+    return union_all([_histograms(ages, bins=40), _histograms(credits), _histograms(trimmed)])
 
 
 def card_use_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card holders' mean use of their limit, up to twice that, by class."""
-    charted = materialize(card_use(spark, data_dir).where(F.col("use") <= MAX_CARD_USE), "card-use")
-    return _histogram(charted, F.lit("card_utilization"), F.col("use"))
+    holders = card_use(spark, data_dir).where(F.col("use") <= MAX_CARD_USE).selectExpr(LABEL, "use AS card_utilization")
+    return _histograms(to_long(materialize(holders, "card-use"), ["card_utilization"], [LABEL]))
 
 
 def late_days_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the late payments of all clients are, up to 120 days."""
     delay = F.col("days_entry_payment") - F.col("days_instalment")
     late = read_table(spark, data_dir, "installments_payments").where((delay > 0) & (delay <= MAX_LATE_DAYS))
-    return _histogram(late.drop(LABEL), F.lit("late_days"), delay, bins=60)
+    return _histograms(to_long(late.select(delay.alias("late_days")), ["late_days"]), bins=60)
 
 
 def risk_driver_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

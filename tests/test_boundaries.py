@@ -25,7 +25,8 @@ def folder_with(spark, tmp_path):
     """Stores one history table beside the applicants 1 to 6, of whom the odd ones default."""
 
     def store(name, data, ddl):
-        write_table(spark.range(1, 7).selectExpr("id AS sk_id_curr", "int(id % 2) AS target"), folder, "application_train")
+        applicants = spark.range(1, 7).selectExpr("id AS sk_id_curr", "int(id % 2) AS target")
+        write_table(applicants, folder, "application_train")
         write_table(small_table(spark, data, ddl), folder, name)
         return folder
 
@@ -40,7 +41,8 @@ def test_value_counts_share_all_rows_and_break_ties_by_value(spark):
 
 def test_exactly_half_or_a_fifth_missing_stays_in_the_lower_band(spark):
     gaps = {"fifth": 2, "half": 5, "also_half": 5, "most": 6, "whole": 0}
-    counts = missing.null_counts({"t": spark.range(10).selectExpr(*(f"IF(id < {n}, NULL, 1) {c}" for c, n in gaps.items()))})
+    table = spark.range(10).selectExpr(*(f"IF(id < {n}, NULL, 1) AS {name}" for name, n in gaps.items()))
+    counts = missing.null_counts({"t": table})
     report = rows(missing.missing_report(counts), "missing_rank", "column_name", "missing_pct")
     assert report == [(1, "most", 60.0), (2, "half", 50.0), (3, "also_half", 50.0), (4, "fifth", 20.0)]
     assert rows(missing.missing_by_table(counts), "n_high", "n_medium", "n_low", "n_complete") == [(1, 2, 1, 1)]
