@@ -95,7 +95,7 @@ def _calibrate(
     def brute_force(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             for query, item, scores in _best_matches(trial, _Rows.of(batch, width), k):
-                yield batch.take(item).append_column("query_id", pa.array(query)).append_column("score", pa.array(scores))
+                yield pa.record_batch([*batch.take(item).columns, query, scores], ["id", "vector", "query_id", "score"])
 
     schema = f"id bigint, vector {items.schema['vector'].dataType.simpleString()}, query_id bigint, score double"
     truth = _top(items.mapInArrow(brute_force, schema), k).toArrow()

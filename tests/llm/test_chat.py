@@ -75,7 +75,8 @@ def test_no_message_can_forge_a_turn_or_escape_the_mask(turns):
 def test_parts_concatenate_to_the_whole_conversation(spark):
     numbered = ChatFormat("{% set s = '/' %}[" + for_each("{{ loop.index }}{{ s }}{{ loop.length }} ") + "]", ())
     data = [(1, turn, "user", "x") for turn in (0, 1, 2, 3, 50, 51, 900)]
-    parts = rows(format_conversations(conversations(spark, data), numbered, turns_per_part=2), "part", "n_parts", "text")
+    formatted = format_conversations(conversations(spark, data), numbered, turns_per_part=2)
+    parts = rows(formatted, "part", "n_parts", "text")
     assert [part[:2] for part in parts] == [(at, 4) for at in range(4)]
     assert "".join(text for *_, text in parts) == "[1/7 2/7 3/7 4/7 5/7 6/7 7/7 ]"
 

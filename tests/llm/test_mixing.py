@@ -11,7 +11,6 @@ from loanweave.llm.reports import TRAINING_MIX
 from loanweave.sources.tables import small_table
 from tests.llm.brute_force import words_of
 from tests.llm.samples import prose, with_clashing_columns
-from tests.support import rows
 
 MIX = replace(TRAINING_MIX, block_words=30, blocks_per_shard=60)
 SOURCES = ["Z", "a", "a", "a", "é", "é", None]

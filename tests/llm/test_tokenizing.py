@@ -56,7 +56,7 @@ def test_every_character_is_treated_as_the_library_does(spark, library):
     letters = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x20000, 13))]
     draws = random.Random(1)
     texts = [f"a{letter}B {letter}{letter}1" for letter in letters]
-    texts += ["".join(draws.choices(letters[start : start + 128] + ["\u0301", "\u0323"], k=30)) for start in range(12800)]
+    texts += ["".join(draws.choices(letters[at : at + 128] + ["\u0301", "\u0323"], k=30)) for at in range(12800)]
     expected = (encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False))
     found = (np.frombuffer(packed, TOKEN).tolist() for packed in Encoder(read_tokenizer(spark)).encode(texts))
     assert [text for text, mine, theirs in zip(texts, found, expected) if mine != theirs] == []

@@ -34,7 +34,8 @@ def outcomes_of(spark, counts):
 
 def test_the_longest_fitting_rule_decides(spark):
     expected = small_table(spark, CASES * 2, "url string, host string, path string, rule string, verdict string")
-    judged = judge_urls(with_clashing_columns(expected.select("url"), "HOST", "rule"), outcomes_of(spark, {}), URL_RULES)
+    pages = with_clashing_columns(expected.select("url"), "HOST", "rule")
+    judged = judge_urls(pages, outcomes_of(spark, {}), URL_RULES)
     assert rows(judged, *expected.columns) == rows(expected)
     assert set(rows(judged, "n_rows", "doc")) == {("own n_rows", "own doc")}
 
