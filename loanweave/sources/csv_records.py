@@ -2,7 +2,7 @@
 
 A line break ends a record only after an even number of quotes. Each task counts the quotes of its byte range, which
 tells every range whether it begins inside a field. The lines that finish an earlier range's record are then handed
-to that range. The driver holds one entry per range, as it does for any scan.
+to that range. Only one entry per range is collected.
 """
 
 import csv
