@@ -103,7 +103,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages", ["page_id", "url"])
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.expr("any(quality = 0 OR toxic = 1) AS bad"))
     shown = F.regexp_extract(url_path("url"), r"/(\d+)(\.\w+)?/?$", 1).try_cast("bigint")
-    return judge_urls(pages, pages.withColumn("doc_id", shown).join(labels, "doc_id"), URL_RULES)
+    return judge_urls(pages, pages.withColumn("doc_id", shown).join(labels, "doc_id"), URL_RULES).drop("url")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

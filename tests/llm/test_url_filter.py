@@ -71,5 +71,6 @@ def test_the_prior_strength_is_recovered_from_the_spread_between_hosts(spark):
 def test_no_python_runs_and_an_empty_table_is_fine(spark, tiny_dir):
     judged = url_verdicts(spark, tiny_dir)
     assert judged.count() == 50
+    assert judged.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
     assert not [step for step in ("Python", "Pandas", "Arrow") if step in plan_of(judged)]
     assert judge_urls(outcomes_of(spark, {}), outcomes_of(spark, {})).count() == 0
