@@ -19,6 +19,9 @@ from loanweave.llm.tokenizing import encode_documents
 from loanweave.sources.scratch import Workspace
 from loanweave.sources.tables import read_table
 
+# About fifty words of prose.
+MIN_PASSAGE_BYTES = 300
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the table `labels` rejects."""
@@ -31,8 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeats of 400 bytes or more, drop the documents that this empties, and count the characters anew."""
-    shortened = remove_repeated_passages(docs)
+    """Cut repeats of MIN_PASSAGE_BYTES or more, drop the documents that this empties, and count the characters anew."""
+    shortened = remove_repeated_passages(docs, min_bytes=MIN_PASSAGE_BYTES)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else shortened
 
 
