@@ -13,12 +13,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanweave.llm.arrays import Batches, counting_up, joined_bytes, slice_bounds
 from loanweave.llm.joins import one_row_per_key, row_key, text_key, utf8, with_results
-from loanweave.operators.running import running_totals
 from loanweave.sources.scratch import Workspace
 from loanweave.sources.tables import small_table
 
@@ -115,26 +114,39 @@ def _identity(key: str, text: str, source: str) -> Column:
     return row_key(text_key(text), F.col(key), F.col(source))
 
 
+def _with_stream_offsets(units: DataFrame, words: Column, seed: int) -> DataFrame:
+    """Add the word at which each unit `start`s in its source's stream.
+
+    A source of n units is dealt at random into √n piles, so neither running total spans more than about √n rows.
+    """
+    piled = units.withColumn("draw", F.xxhash64("key", F.lit(seed))).withColumn("pile", F.pmod("draw", "n_piles"))
+    piles, within = Window.partitionBy("number").orderBy("pile"), Window.partitionBy("number", "pile")
+    earlier = piled.groupBy("number", "pile").agg((F.sum(F.sum(words)).over(piles) - F.sum(words)).alias("earlier"))
+    start = F.col("earlier") + F.sum(words).over(within.orderBy("draw", "key")) - words
+    return piled.join(earlier.hint("merge"), ["number", "pile"]).withColumn("start", start)
+
+
 def _plan(docs: DataFrame, mix: Mix, key: str, text: str, source: str, work: Workspace) -> DataFrame:
     """Per row, its source's figures and the `shards` that take it. Rows that are equal differ in their `twin`."""
     measured = docs.select(_identity(key, text, source), key, F.col(source).cast("string"), word_count(text))
     names = ["key", "id", "source", "size"]
     units = work.store(measured.toDF(*names).groupBy(names).agg(F.count("*").alias("n_rows")))
     words = F.col("size") * F.col("n_rows")
-    sizes = dict(units.groupBy("source").agg(F.sum(words)).limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
+    totals = units.groupBy("source").agg(F.sum(words), F.ceil(F.sqrt(F.count("*")))).limit(MAX_SOURCES + 1).collect()
+    if len(totals) > MAX_SOURCES:
         raise ValueError(f"The column {source} holds more than {MAX_SOURCES} sources")
 
-    targets = mix.targets(sizes)
+    targets = mix.targets({name: size for name, size, _ in totals})
     block_words = max(mix.block_words, math.ceil(sum(targets.values()) / _MAX_BLOCKS))
     blocks = np.array([target // block_words + 1 for target in targets.values()], np.int64)
-    figures = [(name, number, sizes[name], target) for number, (name, target) in enumerate(targets.items())]
-    sources = small_table(work.spark, figures, "name string, number bigint, source_size bigint, target double")
-    units = units.join(F.broadcast(sources), F.expr("source <=> name"))
-    units = units.withColumn("draw", F.xxhash64("key", F.lit(mix.seed)))
+    numbers = {name: number for number, name in enumerate(targets)}
+    sources = small_table(
+        work.spark,
+        [(name, numbers[name], targets[name], size, n_piles) for name, size, n_piles in totals],
+        "name string, number bigint, target double, source_size bigint, n_piles bigint",
+    )
+    units = _with_stream_offsets(units.join(F.broadcast(sources), F.expr("source <=> name")), words, mix.seed)
 
-    streams = running_totals(units, "draw", {"words": words}, by=["number"])
-    offsets = streams.selectExpr("number", "draw", "running_words - words AS start")
     # A document is taken if its middle lies within the target, which misses that by half a document at most.
     its_blocks = f"""transform(
         filter(transform(sequence(0, {mix.max_repeats - 1}), lap -> lap * source_size + start + twin * size),
@@ -142,8 +154,7 @@ def _plan(docs: DataFrame, mix: Mix, key: str, text: str, source: str, work: Wor
         at -> at DIV {block_words})"""
     row = ["key", "n_rows", "batch", "twin", "id", "source", "size", "source_size", "target"]
     rows = work.store(
-        units.join(offsets, ["number", "draw"])
-        .selectExpr("*", f"explode(sequence(0, n_rows - 1, {_TWINS_AT_ONCE})) AS batch")
+        units.selectExpr("*", f"explode(sequence(0, n_rows - 1, {_TWINS_AT_ONCE})) AS batch")
         .repartition("key", "batch")
         .selectExpr("*", f"explode(sequence(batch, least(batch + {_TWINS_AT_ONCE}, n_rows) - 1)) AS twin")
         .selectExpr(*row, "number", f"{its_blocks} AS blocks")
