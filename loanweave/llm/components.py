@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanweave.llm.arrays import Batches
-from loanweave.llm.joins import attach
+from loanweave.llm.joins import attach, sized_for
 from loanweave.sources.scratch import Workspace
 
 LINK_SCHEMA = "node bigint, root bigint"
@@ -39,14 +39,13 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     are partitioned by their larger end, so the centre of a huge star never gathers its links in one task.
     """
     links = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root").where("node != root")
+    links = work.store(links)
+    n_links = links.count()
     while True:
-        links = work.store(links.repartition("node").mapInArrow(_contract_partition, LINK_SCHEMA))
+        links = work.store(sized_for(links.repartition("node"), n_links).mapInArrow(_contract_partition, LINK_SCHEMA))
         ends = links.selectExpr("stack(2, node, root, root, NULL) AS (root, parent)")
-        unsettled = work.store(
-            ends.groupBy("root")
-            .agg(F.min("parent").alias("parent"), F.count("*").alias("n_rows"))
-            .where("parent IS NOT NULL AND n_rows > 1")
-        )
+        by_end = ends.groupBy("root").agg(F.min("parent").alias("parent"), F.count("*").alias("n_rows"))
+        unsettled = work.store(sized_for(by_end.where("parent IS NOT NULL AND n_rows > 1"), n_links))
         if unsettled.isEmpty():
             return links
         links = attach(links, unsettled, ["root"], F.col("node")).selectExpr("node", "coalesce(parent, root) AS root")

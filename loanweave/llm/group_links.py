@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanweave import settings
 from loanweave.llm.arrays import Batches
 from loanweave.llm.components import LINK_SCHEMA, connected_components, contract
-from loanweave.llm.joins import attach
+from loanweave.llm.joins import attach, sized_for
 from loanweave.sources.scratch import Workspace
 
 # Given two lists of payloads, a matrix that tells which of their pairs match.
@@ -46,7 +46,6 @@ def _compare_tiles(placed: DataFrame, payloads: DataFrame, matches: Matcher) ->
     """Links from members placed in a `block` of their group, once for each `other` block that they must meet."""
 
     def compare(batches: Batches) -> Batches:
-        # Contracting over the whole partition makes the output the same in every attempt, whatever the row order.
         found: list[Links] = []
         for batch in filter(len, batches):
             for left, right in zip(batch["left"], batch["right"]):
@@ -79,6 +78,10 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matches: Matcher
     `payloads` one of (`node`, `payload`). The result is that of `connected_components`.
     """
     block_rows = max(2, int((settings.rows_per_task(work.spark) / 2) ** 0.5))
+    n_members = members.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        return work.store(sized_for(df, n_members))
 
     def n_blocks(n_rows: Column, n_bytes: Column) -> Column:
         return F.least(n_rows, F.ceil(F.greatest(n_rows / block_rows, n_bytes / _BLOCK_BYTES)))
@@ -87,8 +90,8 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matches: Matcher
         return F.pmod(F.xxhash64("node", "group", F.lit(seed)), n_places)
 
     totals = F.count("*").alias("n_rows"), n_blocks(F.count("*"), F.sum("n_bytes")).alias("n_blocks")
-    large = work.store(members.groupBy("group").agg(*totals).where("n_blocks > 1"))
-    sized = attach(members, large, ["group"], F.col("node")).fillna(1, ["n_rows", "n_blocks"])
+    large = store(members.groupBy("group").agg(*totals).where("n_blocks > 1"))
+    sized = store(attach(members, large, ["group"], F.col("node")).fillna(1, ["n_rows", "n_blocks"]))
     is_pivot = dealt(F.ceil(F.col("n_rows") / _PIVOTS), seed=1) == 0
     all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.when(is_pivot, all_blocks).otherwise(F.array(dealt(F.col("n_blocks"))))
@@ -97,7 +100,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matches: Matcher
     if large.isEmpty():
         return components
 
-    labelled = work.store(
+    labelled = store(
         sized.where("n_blocks > 1")
         .join(components, "node", "left")
         .selectExpr("group", "node", "n_bytes", "coalesce(root, node) AS root")
@@ -105,7 +108,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matches: Matcher
     parts = labelled.groupBy("group", "root").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"))
     n_loose = n_blocks(F.col("n_rows") - F.col("main.n"), F.col("n_bytes") - F.col("main.n_bytes"))
     n_main = n_blocks(F.col("main.n"), F.col("main.n_bytes"))
-    divided = work.store(
+    divided = store(
         parts.groupBy("group")
         .agg(*map(F.expr, ["sum(n) AS n_rows", "sum(n_bytes) AS n_bytes", "max(struct(n, root, n_bytes)) AS main"]))
         .where("n_rows > main.n")

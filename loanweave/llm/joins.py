@@ -31,6 +31,15 @@ def row_key(key_of_text: Column, *others: Column) -> Column:
     return text_key(F.to_json(F.struct(key_of_text.alias("text"), *named)))
 
 
+def sized_for(df: DataFrame, n_rows: int) -> DataFrame:
+    """Finish `df` in as many tasks as a known number of narrow rows needs, but in no fewer than there are cores.
+
+    The session's shuffle partitions suit the corpus, and would cut a much smaller table into near-empty files.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(spark.sparkContext.defaultParallelism, 8 * n_rows // settings.rows_per_task(spark)))
+
+
 def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: Column, how: str = "left") -> DataFrame:
     """Join stored `facts`, which have one row per key and count in `n_rows` the rows that carry that key.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loanweave import settings
 from loanweave.llm.arrays import Batches, joined_bytes, small_batches
 from loanweave.llm.group_links import link_within_groups
-from loanweave.llm.joins import attach, one_row_per_key, row_key, text_key, utf8
+from loanweave.llm.joins import attach, one_row_per_key, row_key, sized_for, text_key, utf8
 from loanweave.llm.minhash import N_HASHES, SYMBOL, HammingIndex, shingle_set, signature, similar_sets
 from loanweave.sources.scratch import Workspace
 
@@ -83,7 +83,12 @@ def _classify(
 
     signatures = texts.selectExpr("node", "signature AS payload")
     neighbourhoods = link_within_groups(_shared_keys(texts, index, work), signatures, index.within_radius, work)
-    candidates = work.store(texts.drop("signature").join(_with_roots(neighbourhoods), "node"))
+    n_texts = texts.count()
+
+    def store(df: DataFrame) -> DataFrame:
+        return work.store(sized_for(df, n_texts))
+
+    candidates = store(texts.drop("signature").join(_with_roots(neighbourhoods), "node"))
     sets = work.store(
         attach(rows, candidates.drop("n_shingles", "root"), ["key"], F.col("id"), "inner")
         .where("id <=> lowest_id")
@@ -95,15 +100,15 @@ def _classify(
     confirm = partial(similar_sets, similarity=Fraction(similarity).limit_denominator(10**6))
     confirmed = link_within_groups(members, sets, confirm, work)
 
-    linked = work.store(candidates.drop("root", "n_shingles").join(_with_roots(confirmed), "node"))
+    linked = store(candidates.drop("root", "n_shingles").join(_with_roots(confirmed), "node"))
     first = F.expr("min(struct(lowest_id IS NULL, lowest_id, key))")
-    leaders = work.store(
+    leaders = store(
         linked.groupBy("root").agg(
             F.count("*").alias("n_rows"), first["lowest_id"].alias("first_id"), first["key"].alias("first_key")
         )
     )
     led = attach(linked.select("key", "root"), leaders, ["root"], F.col("key")).select("key", "first_id", "first_key")
-    verdicts = work.store(
+    verdicts = store(
         texts.join(led, "key", "left")
         .where("n_rows > 1 OR first_key IS NOT NULL")
         .selectExpr("key", "n_rows", "coalesce(first_id, lowest_id) AS first_id", "first_key")
