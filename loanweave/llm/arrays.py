@@ -1,14 +1,25 @@
-"""Conversions between Arrow columns and numpy, for use inside tasks."""
+"""Arrow batches of bounded size, and conversions between their columns and numpy."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python 4 MB at a time, unless the session has its own limit.
+
+    Documents fill Spark's default of 64 MB, and both sides of each task keep several buffers of that size.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def rows_of(lists: pa.ListArray) -> list[np.ndarray]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanweave.llm.arrays import Batches, counting_up, joined_bytes, slice_bounds
+from loanweave.llm.arrays import Batches, counting_up, joined_bytes, prefer_small_batches, slice_bounds
 from loanweave.llm.joins import one_row_per_key, row_key, text_key, utf8, with_results
 from loanweave.sources.scratch import Workspace
 from loanweave.sources.tables import small_table
@@ -128,6 +128,7 @@ def _with_stream_offsets(units: DataFrame, words: Column, seed: int) -> DataFram
 
 def _plan(docs: DataFrame, mix: Mix, key: str, text: str, source: str, work: Workspace) -> DataFrame:
     """Per row, its source's figures and the `shards` that take it. Rows that are equal differ in their `twin`."""
+    prefer_small_batches(work.spark)
     measured = docs.select(_identity(key, text, source), key, F.col(source).cast("string"), word_count(text))
     names = ["key", "id", "source", "size"]
     units = work.store(measured.toDF(*names).groupBy(names).agg(F.count("*").alias("n_rows")))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanweave import settings
-from loanweave.llm.arrays import Batches, joined_bytes, small_batches
+from loanweave.llm.arrays import Batches, joined_bytes, prefer_small_batches, small_batches
 from loanweave.llm.group_links import link_within_groups
 from loanweave.llm.joins import attach, one_row_per_key, row_key, sized_for, text_key, utf8
 from loanweave.llm.minhash import N_HASHES, SYMBOL, HammingIndex, shingle_set, signature, similar_sets
@@ -71,6 +71,7 @@ def _classify(
     """Per row: `id`, text `key`, `n_shingles`, and the `first_id` and `first_key` of its group."""
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
+    prefer_small_batches(work.spark)
     index = HammingIndex.for_similarity(similarity, miss_rate)
     rows = docs.select(F.col(key).cast("bigint").alias("id"), text_key(text).alias("key"), utf8(text).alias("bytes"))
     sketches = work.store(rows.mapInArrow(_sketch, "id bigint, key binary, n_shingles bigint, signature binary"))

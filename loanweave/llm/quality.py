@@ -7,12 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanweave.functions.batches import from_matrix, to_matrix
 from loanweave.llm.additive_model import AdditiveModel, Boosting
-from loanweave.llm.arrays import each_value
+from loanweave.llm.arrays import each_value, prefer_small_batches
 from loanweave.llm.joins import utf8
 
 MAX_TRAINING_ROWS = 50_000
@@ -94,6 +94,7 @@ def fit_quality_model(
     ignored; a key with several labels counts once with their mean, and repeated rows count once. Without any
     labelled text the model accepts everything.
     """
+    prefer_small_batches(docs.sparkSession)
     chosen = (
         labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1))
         .groupBy(F.col(key).alias("id"))
@@ -125,6 +126,7 @@ def fit_quality_model(
 
 def quality_score(model: AdditiveModel, text: str = "text") -> Column:
     """The chance that a text is good, from the text alone and without a shuffle. Null is scored as empty."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from loanweave.llm.arrays import Batches, joined_bytes, small_batches
+from loanweave.llm.arrays import Batches, joined_bytes, prefer_small_batches, small_batches
 from loanweave.llm.joins import utf8
 from loanweave.llm.word_trie import WORD_END, TrieEncoder
 from loanweave.sources import files
@@ -162,6 +162,7 @@ def encode_documents(
     nothing is truncated, and bytes that are no UTF-8 count as U+FFFD. Other columns and repeated rows pass through,
     except that the results replace columns of their names.
     """
+    prefer_small_batches(docs.sparkSession)
     spec = docs.sparkSession.sparkContext.broadcast(json.dumps(read_tokenizer(docs.sparkSession, tokenizer_path)))
     results = StructType.fromDDL("token_ids binary, n_tokens bigint" + ", decoded string" * round_trip)
     others = docs.drop(text, *results.names).schema
