@@ -78,6 +78,7 @@ def _compare(placed: DataFrame, passes: range, width: int, min_cosine: float) ->
 
     def compare_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         current, low, high = (value.as_py() for value in key[:3])
+        tile = tile.sort_by("node")
         nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "n_rows", "block"))
         positions, lasts = (to_matrix(tile[name].combine_chunks(), current + 1).T for name in ("positions", "lasts"))
         units = unit_rows(as_matrix(tile["vector"], width))
