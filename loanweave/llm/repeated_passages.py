@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from loanweave import settings
-from loanweave.llm.arrays import Batches, as_lists, rows_of, small_batches
+from loanweave.llm.arrays import Batches, as_lists, prefer_small_batches, rows_of, small_batches
 from loanweave.llm.joins import attach, text_key, utf8, with_results
 from loanweave.llm.phrases import Cells, Phrasing
 from loanweave.llm.suffix_array import UNKNOWN, suffix_array
@@ -204,14 +204,14 @@ def _edges(docs: DataFrame, text: str, verdicts: DataFrame, length: int) -> Data
 def _unique_windows(edges: DataFrame, work: Workspace) -> DataFrame:
     """The windows of the undecided cells that equal no other.
 
-    Cells meet by core and only then unfold into windows. Those of a very frequent core, or without one, unfold
-    first and meet window by window.
+    Cells meet by core and only then unfold into windows. Those without a core, or with one that would fill half a
+    task, unfold first and meet window by window.
     """
-    task_windows = settings.rows_per_task(work.spark) // 4
+    n_windows = edges.agg(F.sum("n_windows")).first()[0] or 0
+    n_tasks = max(_task_count(edges, n_windows), int(work.spark.conf.get("spark.sql.shuffle.partitions")))
     sizes = edges.groupBy("core").agg(F.count("*").alias("n_rows"), F.sum("n_windows").alias("total"))
-    frequent = work.store(sizes.where((F.col("total") > task_windows) | (F.col("core") == _NO_CORE)))
+    frequent = work.store(sizes.where((F.col("total") > n_windows / n_tasks / 2) | (F.col("core") == _NO_CORE)))
     marked = attach(edges, frequent, ["core"], F.struct("string", "start"))
-    n_tasks = _task_count(edges, edges.agg(F.sum("n_windows")).first()[0] or 0)
 
     def once(cells: DataFrame) -> DataFrame:
         windows = cells.selectExpr("*", "explode(sequence(0, int(n_windows) - 1)) AS step").selectExpr(
@@ -256,6 +256,7 @@ def _keyed(docs: DataFrame, text: str) -> DataFrame:
 def _with_cuts(docs: DataFrame, text: str, min_bytes: int) -> DataFrame:
     """Each row as the struct `doc`, with the `cuts` of its text or null."""
     phrasing = Phrasing(min_bytes)
+    prefer_small_batches(docs.sparkSession)
     with Workspace(docs.sparkSession, "repeated-passages") as work:
         texts = work.store(_phrase_table(docs, text, phrasing))
         depth, n_phrases = texts.agg(F.max("depth"), F.sum(F.array_size("symbols"))).first()
