@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanweave.llm.arrays import slice_bounds
+from loanweave.llm.arrays import prefer_small_batches, slice_bounds
 from loanweave.llm.joins import utf8, with_results
 from loanweave.llm.recurrent import PADDING, Network, train
 
@@ -73,6 +73,9 @@ def _excerpts(docs: DataFrame, text: str, language: str, limit: int) -> dict[str
     if not sizes:
         return {}
 
+    # Languages that are too small for their share leave the rest of it to the larger ones.
+    counts = np.sort([count for _, count in sizes])
+    quota = float(((limit - counts.cumsum() + counts) / np.arange(len(counts), 0, -1)).max())
     size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("language")]
     start = F.pmod(F.hash("text"), F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1)))
     drawn = (
@@ -82,7 +85,7 @@ def _excerpts(docs: DataFrame, text: str, language: str, limit: int) -> dict[str
             "language",
             F.substring(utf8("text"), start + 1, _EXCERPT_BYTES).alias("excerpt"),
         )
-        .where(F.col("draw") < 2 * limit)
+        .where(F.col("draw") < quota)
         .distinct()
         .orderBy("draw", "language", "excerpt")
         .limit(limit)
@@ -136,6 +139,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    prefer_small_batches(docs.sparkSession)
 
     @F.arrow_udf("language string, score double")
     def predict(texts: pa.Array) -> pa.Array:
