@@ -1,7 +1,9 @@
 """Encode texts to byte-pair tokens and back, with the results of the `tokenizers` library.
 
-It takes that library's JSON files of one kind: texts are lower-cased and split into words, white space is dropped,
-and the bytes of each word are merged, its last one carrying a word-end mark.
+Texts are split into words, and the bytes of each word are merged. Two kinds of that library's JSON files are read:
+
+- With word ends: texts are lower-cased, white space is dropped, and the last byte of a word carries a mark.
+- Byte-level: a word keeps the space before it and nothing is changed or dropped, so decoding restores the text.
 """
 
 import json
@@ -29,7 +31,7 @@ from loanweave.sources import files
 DEFAULT_FILE = "word_bpe_49k.json"
 TOKEN = np.dtype("<u4")
 
-# The steps that a tokenizer file must name: its normalizers, and the pattern of a word.
+# The steps that a tokenizer with word ends must name: its normalizers, and the pattern of a word.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -37,6 +39,10 @@ _NORMALIZERS = [
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+# The pattern of a word in all byte-level tokenizers.
+_SPACED_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+# No word of either kind reaches across the end of a line's last visible character.
+_LINE_END = re.compile(r"(?<=\S)(?=\n)")
 
 _MAX_KNOWN_WORDS = 400_000
 
@@ -47,34 +53,52 @@ def _byte_letters() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != 32 else next(substitutes) for byte in range(256)]
 
 
+def _word_end(spec: dict[str, Any]) -> str:
+    """The mark on the last byte of a word; empty in a byte-level tokenizer."""
+    return spec["model"].get("end_of_word_suffix") or ""
+
+
+def _is_supported(spec: dict[str, Any]) -> bool:
+    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [token[name] for token in spec["added_tokens"] for name in ("normalized", "single_word")]
+    if "merges" not in model or any(options):
+        return False
+    if not _word_end(spec):
+        return (
+            splitter.get("type") == (spec["decoder"] or {}).get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not (splitter["add_prefix_space"] or spec["normalizer"])
+            and not any(token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
+        )
+    steps = splitter.get("pretokenizers", [])
+    return (
+        (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
+        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and steps[0] == _SPLIT
+        and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"] or spec["decoder"])
+    )
+
+
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> dict[str, Any]:
     """The content of a tokenizer file, by default DEFAULT_FILE in $TOKENIZER_DIR. Other kinds are refused."""
     if path is None:
         path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         path = path if "://" in path else f"file://{os.path.abspath(path)}"
     spec = files.read_json(spark, path)
-    model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-    if not (
-        model.get("end_of_word_suffix")
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        and (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
-        and steps[0] == _SPLIT
-        and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"] or spec["decoder"])
-        and not any(token["normalized"] or token["single_word"] for token in spec["added_tokens"])
-    ):
-        raise ValueError(f"{path} is no lower-casing byte-pair tokenizer with word ends")
+    if not _is_supported(spec):
+        raise ValueError(f"{path} is neither a byte-level byte-pair tokenizer nor a lower-casing one with word ends")
     return spec
 
 
 class _WordSplitter:
-    """Normalises a text and finds its words.
+    """Finds the words of a text, which is first normalised unless the split is to be `lossless`.
 
     Python and the tokenizer's library know different versions of Unicode. Python's much faster functions take
     the characters that have not changed class since Unicode 3.2; a line with any other goes to the library.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, lossless: bool) -> None:
         def kind(code: int) -> str:
             forms = chr(code) + chr(code).lower()
             classes = [(unicodedata.ucd_3_2_0.category(form), unicodedata.category(form)) for form in forms]
@@ -85,36 +109,40 @@ class _WordSplitter:
         for name, run in groupby(range(0x10000), kind):
             codes = list(run)
             ranges[name] += f"\\u{codes[0]:04x}-\\u{codes[-1]:04x}"
-        pattern = _WORD_PATTERN.replace(r"\p{L}", ranges["L"]).replace(r"\p{N}", ranges["N"])
+        self._lossless, word = lossless, _SPACED_WORD_PATTERN if lossless else _WORD_PATTERN
+        pattern = word.replace(r"\p{L}", ranges["L"]).replace(r"\p{N}", ranges["N"])
         self._word = re.compile(pattern.replace(r"\s", r"\t-\r\x85" + ranges["Z"]))
         self._recent = re.compile(f"[{ranges['?']}\\U00010000-\\U0010ffff]")
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self._splitter = pre_tokenizers.Split(Regex(_WORD_PATTERN), "removed", invert=True)
+        self._splitter = pre_tokenizers.Split(Regex(word), "removed", invert=True)
 
     def words(self, text: str) -> list[str]:
         if text.isascii() or not self._recent.search(text):
             # The library lower-cases letter by letter, and so never writes a final sigma.
-            return self._word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-        if "\n" in text:
-            return [word for line in text.split("\n") for word in self.words(line)]
-        return [word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))]
+            text = text if self._lossless else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            return self._word.findall(text)
+        if len(lines := _LINE_END.split(text)) > 1:
+            return [word for line in lines for word in self.words(line)]
+        text = text if self._lossless else self._normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
 
 class Encoder:
     """Turns texts into packed tokens. It remembers a bounded number of words between calls."""
 
     def __init__(self, spec: dict[str, Any]):
-        vocabulary, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        vocabulary, word_end = spec["model"]["vocab"], _word_end(spec)
+        self._end_shift = WORD_END if word_end else 0
         symbols = {
             chr(byte + shift): vocabulary[letter + mark]
             for byte, letter in enumerate(_byte_letters())
-            for shift, mark in ((0, ""), (WORD_END, word_end))
+            for shift, mark in ((0, ""), (self._end_shift, word_end))
         }
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         self._trie = TrieEncoder(symbols, [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
-        self._splitter = _WordSplitter()
-        # An added token is listed under its content after a space, which no word can be.
-        self._added = {f" {token['content']}": array("I", [token["id"]]).tobytes() for token in spec["added_tokens"]}
+        self._splitter = _WordSplitter(lossless=not word_end)
+        # An added token is listed under its content between a space and a line break, which no word can be.
+        self._added = {f" {token['content']}\n": array("I", [token["id"]]).tobytes() for token in spec["added_tokens"]}
         contents = sorted((re.escape(token["content"]) for token in spec["added_tokens"]), key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(contents) or '(?!)'})")
         self._known = dict(self._added)
@@ -123,7 +151,7 @@ class Encoder:
         pieces = self._added_pattern.split(text)
         words = self._splitter.words(pieces[0])
         for added, piece in zip(pieces[1::2], pieces[2::2]):
-            words += [f" {added}", *self._splitter.words(piece)]
+            words += [f" {added}\n", *self._splitter.words(piece)]
         return words
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -133,24 +161,38 @@ class Encoder:
         known, by_text, new_words = self._known, list(map(self._words, texts)), {}
         for word in filterfalse(known.__contains__, set().union(*by_text)):
             spelled = word.encode().decode("latin-1")
-            new_words[spelled[:-1] + chr(ord(spelled[-1]) + WORD_END)] = word
+            new_words[spelled[:-1] + chr(ord(spelled[-1]) + self._end_shift)] = word
         for spelled, tokens in self._trie.encode(new_words):
             known[new_words[spelled]] = array("I", tokens).tobytes()
         return [b"".join(map(known.__getitem__, words)) for words in by_text]
 
 
 class Decoder:
-    """Turns packed tokens into text: their vocabulary entries, joined by spaces, as the library does."""
+    """Turns packed tokens into text, as the library does.
+
+    With word ends that is their vocabulary entries, joined by spaces. Byte-level tokens give back their bytes, and
+    a character whose tokens are incomplete becomes U+FFFD.
+    """
 
     def __init__(self, spec: dict[str, Any]):
-        ids = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
-        entries = {token: entry for entry, token in ids.items()}
-        self._entries = pa.array([entries.get(token, "") for token in range(max(entries) + 1)])
+        self._lossless = not _word_end(spec)
+        byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+        added = {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        entries = added | {
+            token: bytes(map(byte_of.__getitem__, entry)) if self._lossless else entry.encode()
+            for entry, token in spec["model"]["vocab"].items()
+            if token not in added
+        }
+        self._entries = pa.array([entries.get(token, b"") for token in range(max(entries) + 1)])
 
     def decode(self, packed: pa.Array) -> pa.Array:
         data, offsets = joined_bytes(packed)
         entries = self._entries.take(data.view(TOKEN))
-        return pc.binary_join(pa.ListArray.from_arrays((offsets // TOKEN.itemsize).astype(np.int32), entries), " ")
+        by_text = pa.ListArray.from_arrays((offsets // TOKEN.itemsize).astype(np.int32), entries)
+        if not self._lossless:
+            return pc.binary_join(by_text, b" ").view(pa.string())
+        texts = pc.binary_join(by_text, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def encode_documents(

@@ -1,18 +1,30 @@
 """Tokens against merging pair by pair, and against the tokenizers library."""
 
+import json
 import os
 import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from loanweave.llm.tokenizing import DEFAULT_FILE, TOKEN, Encoder, decode_documents, encode_documents, read_tokenizer
+from loanweave.llm.tokenizing import (
+    DEFAULT_FILE,
+    TOKEN,
+    Decoder,
+    Encoder,
+    decode_documents,
+    encode_documents,
+    read_tokenizer,
+)
 from loanweave.llm.word_trie import TrieEncoder
 from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.support import plan_of, rows
 
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+
 # Awkward text, made up for the test.
 TEXTS = [
     "",
@@ -21,13 +33,19 @@ TEXTS = [
     "ΟΔΟΣ ΣΑΣ İstanbul ẞ ǅ e\u0301 \u212b \u1100\u1161\u11a8",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
     "冷蔵庫 🙂👩‍👩‍👧\nplain line\n𝒳 \U0001e030",
+    "🙂 \n\n  indented\n\n\n🙂\r\n\tend\x1c\n  ",
     "a" * 5001 + " " + "ab" * 3000 + "!" * 999,
 ]
 
 
+@pytest.fixture(scope="module", params=[DEFAULT_FILE, BYTE_LEVEL_FILE])
+def path(request):
+    return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+def library(path):
+    return Tokenizer.from_file(path)
 
 
 def merged_pair_by_pair(word, merges):
@@ -52,20 +70,20 @@ def test_the_trie_agrees_with_merging_on_all_short_words(seed):
     assert found == {word: merged_pair_by_pair(word, merges) for word in words}
 
 
-def test_every_character_is_treated_as_the_library_does(spark, library):
+def test_every_character_is_treated_as_the_library_does(spark, path, library):
     letters = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x20000, 13))]
     draws = random.Random(1)
     texts = [f"a{letter}B {letter}{letter}1" for letter in letters]
     texts += ["".join(draws.choices(letters[at : at + 128] + ["\u0301", "\u0323"], k=30)) for at in range(12800)]
     expected = (encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False))
-    found = (np.frombuffer(packed, TOKEN).tolist() for packed in Encoder(read_tokenizer(spark)).encode(texts))
+    found = (np.frombuffer(packed, TOKEN).tolist() for packed in Encoder(read_tokenizer(spark, path)).encode(texts))
     assert [text for text, mine, theirs in zip(texts, found, expected) if mine != theirs] == []
 
 
-def test_documents_round_trip_as_with_the_library(spark, library):
+def test_documents_round_trip_as_with_the_library(spark, path, library):
     texts = [None, *TEXTS, *TEXTS, prose(1, 60_000)]
     docs = with_clashing_columns(documents(spark, enumerate(texts)), "n_tokens", "token_ids")
-    encoded = encode_documents(docs, round_trip=True)
+    encoded = encode_documents(docs, path, round_trip=True)
     assert "Exchange" not in plan_of(encoded)
     expected = []
     for key, text in enumerate(texts):
@@ -73,10 +91,18 @@ def test_documents_round_trip_as_with_the_library(spark, library):
         expected.append((key, np.array(ids, TOKEN).tobytes(), len(ids), library.decode(ids, False), "own bytes"))
     columns = ("doc_id", "token_ids", "n_tokens", "decoded", "bytes")
     assert rows(encoded, *columns) == expected
-    assert rows(decode_documents(encode_documents(docs)), *columns) == expected
+    assert rows(decode_documents(encode_documents(docs, path), path), *columns) == expected
     assert encode_documents(docs.limit(0)).count() == 0
 
 
-def test_a_tokenizer_of_another_kind_is_refused(spark):
+def test_byte_level_tokens_restore_the_text_and_mark_a_cut_character(spark):
+    spec = read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE))
+    *whole, cut = Encoder(spec).encode([*TEXTS, "a蔵"])
+    assert Decoder(spec).decode(pa.array([*whole, cut[: -TOKEN.itemsize]])).to_pylist() == [*TEXTS, "a\ufffd"]
+
+
+@pytest.mark.parametrize("step", [{"normalizer": {"type": "NFKC"}}, {"pre_tokenizer": None}, {"model": {"vocab": {}}}])
+def test_a_tokenizer_of_another_kind_is_refused(spark, library, tmp_path, step):
+    (altered := tmp_path / "altered.json").write_text(json.dumps(json.loads(library.to_str()) | step))
     with pytest.raises(ValueError, match="word ends"):
-        read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        read_tokenizer(spark, str(altered))
