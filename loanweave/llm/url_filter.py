@@ -29,6 +29,8 @@ _URL_PARTS = "://([^/?#]*)([^?#]*)"
 _LEVELS = ("suffix", "domain", "site")
 # A prior counts as this many labelled pages at least and at most.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 200.0
+# Below this many pages on one side of a posterior, its cube root would have a negative mean.
+_LEAST_PAGES = 1 / 9
 
 
 class Rule(NamedTuple):
@@ -47,6 +49,10 @@ class Reputation:
     confidence: float = 0.95
     public_suffixes: Sequence[str] = COMMON_SUFFIXES
 
+    def __post_init__(self) -> None:
+        if not 0.5 <= self.confidence < 1:
+            raise ValueError("The confidence must be at least 0.5 and below 1")
+
 
 def url_host(url: str | Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; empty if there is none."""
@@ -115,13 +121,28 @@ def _site_posteriors(hosts: DataFrame, work: Workspace) -> DataFrame:
     return parents
 
 
+def beta_lower_bound(bad: Column, good: Column, confidence: float) -> Column:
+    """The share that a Beta(`bad`, `good`) variable exceeds with the given `confidence`, of one half or more.
+
+    Its odds are a ratio of two gamma variables, whose cube roots are nearly normal (Paulson, "An Approximate
+    Normalization of the Analysis of Variance Distribution", 1942). Unlike a symmetric margin around the mean, this
+    follows the skew of a posterior from few labels.
+    """
+    z = NormalDist().inv_cdf(confidence)
+    bad_variance, good_variance = (1 / (9 * F.greatest(pages, F.lit(_LEAST_PAGES))) for pages in (bad, good))
+    bad_mean, good_mean = 1 - bad_variance, 1 - good_variance
+    clearance = F.greatest(bad_mean * bad_mean - z * z * bad_variance, F.lit(0.0))
+    spread = z * F.sqrt(good_variance * clearance + good_mean * good_mean * bad_variance)
+    root = F.coalesce(F.try_divide(clearance, bad_mean * good_mean + spread), F.lit(0.0))
+    return 1 - 1 / (1 + F.pow(root, 3) * good_variance / bad_variance)
+
+
 def host_reputation(
     pages: DataFrame, outcomes: DataFrame, url: str = "url", bad: str = "bad", reputation: Reputation = Reputation()
 ) -> DataFrame:
     """Per `host` of the pages: their `n_rows`, the posterior mean `bad_share` and its lower bound `bad_share_low`.
 
-    `outcomes` has a url and the boolean `bad` for each labelled page; rows where that is null are ignored. The
-    bound is that of a normal distribution with the posterior's mean and variance.
+    `outcomes` has a url and the boolean `bad` for each labelled page; rows where that is null are ignored.
     """
     seen = pages.select(url_host(url).alias("host"), F.lit(True).alias("is_page"))
     labelled = outcomes.select(url_host(url).alias("host"), F.col(bad).cast("boolean").alias("bad"))
@@ -132,8 +153,7 @@ def host_reputation(
         hosts = work.store(_with_levels(counted, reputation.public_suffixes))
         judged = attach(hosts.where("n_pages > 0"), _site_posteriors(hosts, work), _LEVELS, F.col("host"))
         mean = F.col("bad") / F.col("total")
-        margin = NormalDist().inv_cdf(reputation.confidence) * F.sqrt(mean * (1 - mean) / (F.col("total") + 1))
-        low = F.greatest(mean - margin, F.lit(0.0))
+        low = beta_lower_bound(F.col("bad"), F.col("total") - F.col("bad"), reputation.confidence)
         return work.keep(
             judged.select("host", F.col("n_pages").alias("n_rows"), mean.alias("bad_share"), low.alias("bad_share_low"))
         )

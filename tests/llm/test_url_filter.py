@@ -1,11 +1,13 @@
 """Url parts, rules and reputations on hand-made cases. All urls here are made up for the tests."""
 
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 
 from loanweave.llm.reports import URL_RULES, url_verdicts
-from loanweave.llm.url_filter import host_reputation, judge_urls
+from loanweave.llm.url_filter import beta_lower_bound, host_reputation, judge_urls
 from loanweave.sources.tables import small_table
 from tests.llm.samples import with_clashing_columns
 from tests.support import keyed, plan_of, rows
@@ -68,6 +70,16 @@ def test_the_prior_strength_is_recovered_from_the_spread_between_hosts(spark):
     assert posterior.bad_share == pytest.approx((3 + 10) / (10 + 10), abs=0.03)
 
 
+@pytest.mark.parametrize("confidence", [0.5, 0.9, 0.95])
+def test_the_bound_is_the_quantile_of_the_posterior_also_for_few_labels(spark, confidence):
+    shapes = list(product((1.0, 1.5, 4.0, 30.0, 5000.0), repeat=2)) + [(0.0, 2.0), (0.01, 2.0), (0.5, 9.0), (9.0, 0.5)]
+    posteriors = small_table(spark, shapes, "bad double, good double")
+    bounded = posteriors.withColumn("low", beta_lower_bound(posteriors.bad, posteriors.good, confidence))
+    for bad, good, low in bounded.collect():
+        shares = np.random.default_rng(1).beta(max(bad, 1e-9), good, 100_000)
+        assert low == pytest.approx(np.quantile(shares, 1 - confidence), abs=0.01)
+
+
 def test_no_python_runs_and_an_empty_table_is_fine(spark, tiny_dir):
     judged = url_verdicts(spark, tiny_dir)
     assert judged.count() == 50
