@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product: multiprobe cross-polytope tables, then exact reranking.
 
-Every row is hashed into every table, and each query is shuffled to the buckets that it probes. How many it must
+Every vector is hashed into every table, and each query is shuffled to the buckets that it probes. How many it must
 probe is measured, not guessed: a bounded sample of queries is first answered by brute force.
 """
 
@@ -50,12 +50,14 @@ class _Rows(NamedTuple):
         return cls(table["id"].to_numpy(), as_matrix(table["vector"], width))
 
 
-def _contenders(items: _Rows, k: int) -> np.ndarray:
-    """The rows that can be among a query's best: of equal vectors, those with the k + 1 smallest ids."""
-    kinds = np.unique(items.vectors.view(f"V{items.vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-    order = np.lexsort((items.ids, kinds))
-    order = order[np.concatenate([[True], (np.diff(kinds[order]) != 0) | (np.diff(items.ids[order]) != 0)])]
-    return order[counting_up(np.bincount(kinds[order])) <= k]
+def _contenders(items: DataFrame, k: int) -> DataFrame:
+    """Of distinct rows, every vector with the k + 1 smallest ids that hold it.
+
+    Equal vectors tie, ties go to the smaller id, and a query excludes only its own, so no further copy can be in any
+    answer. Spark ranks within each task before the shuffle, so a vector with millions of copies is no hot key.
+    """
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return items.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
 
 
 def _best_matches(queries: _Rows, items: _Rows, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -64,8 +66,7 @@ def _best_matches(queries: _Rows, items: _Rows, k: int) -> Iterator[tuple[np.nda
     A matrix product rounds differently from place to place, so it only makes the shortlist. Scores are summed
     component by component, which gives a pair the same score in every tile, and equal vectors equal scores.
     """
-    contenders = _contenders(items, k)
-    ids, components = items.ids[contenders], items.vectors[contenders].T.copy()
+    ids, components = items.ids, items.vectors.T.copy()
     step = max(1, _SCORES_AT_ONCE // len(ids))
     for start in range(0, len(queries.ids), step):
         asking, is_other = queries.vectors[start : start + step], queries.ids[start : start + step, None] != ids
@@ -75,7 +76,7 @@ def _best_matches(queries: _Rows, items: _Rows, k: int) -> Iterator[tuple[np.nda
         query, item = np.nonzero(is_other & (rough >= (last - rounding)[:, None]))
         scores = sum((mine[query] * theirs[item] for mine, theirs in zip(asking.T, components)), np.zeros(len(query)))
         best = np.lexsort((ids[item], -scores, query))[counting_up(np.bincount(query)) < k]
-        yield start + query[best], contenders[item[best]], scores[best]
+        yield start + query[best], item[best], scores[best]
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -177,7 +178,7 @@ def nearest_neighbours(
         for rows in (items, queries)
     )
     with Workspace(items.sparkSession, "neighbours") as work:
-        items, queries = work.store(items), work.store(queries)
+        items, queries = work.store(_contenders(items, k)), work.store(queries)
         n_items = items.count()
         width = items.unionByName(queries).agg(F.max(F.array_size("vector"))).first()[0] or 1
         bits = max((width - 1).bit_length() + 1, (n_items // _BUCKET_ROWS).bit_length())

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from loanweave import settings
+from loanweave.llm import neighbours
 from loanweave.llm.cross_polytope import PolytopeTables, hadamard
 from loanweave.llm.embedding_duplicates import embedding_duplicate_groups
 from loanweave.llm.neighbours import Search, nearest_neighbours
 from loanweave.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.samples import UNUSABLE, with_clashing_columns
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 def embeddings(spark, data):
@@ -59,6 +60,27 @@ def test_search_reaches_its_recall_with_exact_scores_despite_a_crowd(spark, smal
     assert [key for key, _ in found[620]] == list(range(600, 620))
 
 
+def test_copies_of_a_vector_cost_no_more_tiles_and_change_no_answer(spark, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(40, 6)).tolist()
+    vectors = {key: points[key] if key < 40 else points[0] for key in range(1000)}
+    table = embeddings(spark, [(key, vector, 0) for key, vector in vectors.items()] * 2)
+    rerank, tiled = neighbours._rerank, []
+
+    def counting(items, *arguments):
+        tiled.append(items.count())
+        return rerank(items, *arguments)
+
+    monkeypatch.setattr(neighbours, "_rerank", counting)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5, search=Search(recall=1))
+    assert rows(found) == [
+        (query, rank, *match)
+        for query in range(0, 1000, 20)
+        for rank, match in enumerate(brute_force.nearest(vectors, query, 5), 1)
+    ]
+    assert set(tiled) == {39 + 6}
+    assert "6, Partial" in plan_of(neighbours._contenders(table.selectExpr("vec_id AS id", "embedding AS vector"), 5))
+
+
 def test_a_query_with_few_candidates_gets_them_all(spark):
     table = embeddings(spark, [(0, [1.0, 0.0], 0), (3, [-1.0], 0), (2, [0.0, 1.0], 0), (1, [0.0, -2.0], 0)])
     found = nearest_neighbours(table, table.where("vec_id = 0"), search=Search(recall=0.1, n_tables=1))
