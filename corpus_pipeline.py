@@ -19,7 +19,8 @@ from loanweave.llm.tokenizing import encode_documents
 from loanweave.sources.scratch import Workspace
 from loanweave.sources.tables import read_table
 
-# About fifty words of prose.
+# A repeated passage is cut once it reaches either length.
+MIN_PASSAGE_WORDS = 51
 MIN_PASSAGE_BYTES = 300
 
 
@@ -34,8 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeats of MIN_PASSAGE_BYTES or more, drop the documents that this empties, and count the characters anew."""
-    shortened = remove_repeated_passages(docs, min_bytes=MIN_PASSAGE_BYTES)
+    """Cut repeats that reach MIN_PASSAGE_WORDS or MIN_PASSAGE_BYTES, drop emptied documents, and renew `n_chars`."""
+    shortened = remove_repeated_passages(docs, min_bytes=MIN_PASSAGE_BYTES, min_words=MIN_PASSAGE_WORDS)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else shortened
 
 

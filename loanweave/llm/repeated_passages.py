@@ -13,7 +13,7 @@ A suffix array over single bytes would move dozens of times the corpus. This one
 Phrases, and the bytes beside a core, are compared by 63-bit and 128-bit hashes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +97,7 @@ def _covered(ranges: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(starts - ends) > 0
 
 
-def _recurring_runs(texts: DataFrame, n_phrases: int, phrasing: Phrasing) -> DataFrame:
+def _recurring_runs(texts: DataFrame, n_phrases: int, phrasing: Phrasing, work: Workspace) -> DataFrame:
     """Per text, the phrases that a repeat could span: their `places` and `symbols`.
 
     Each run keeps the unique phrase after it, which stops matches from running on into the next run.
@@ -119,6 +119,9 @@ def _recurring_runs(texts: DataFrame, n_phrases: int, phrasing: Phrasing) -> Dat
     n_tasks = _task_count(texts, n_phrases)
     dealt = texts.select("string", "symbols").repartition(n_tasks, "string")
     once = _occurring_once(dealt.selectExpr("string", "posexplode(symbols) AS (at, symbol)"), ["symbol"])
+    if phrasing.length < MIN_REPEAT_BYTES:
+        # Shorter windows make more phrases, so the shuffles that count them are released before the join.
+        once = work.store(once)
     n_unique = F.expr("aggregate(filter(`unique`, (word, at) -> at % 2 = 1), 0, (n, bits) -> n + bit_count(bits))")
     return (
         texts.join(_as_bitmaps(once, "unique"), "string", "left")
@@ -229,15 +232,20 @@ def _unique_windows(edges: DataFrame, work: Workspace) -> DataFrame:
     return _as_bitmaps(by_core.unionByName(by_window), "unique")
 
 
-def _spans(verdicts: DataFrame, unique_windows: DataFrame, length: int) -> DataFrame:
-    """Per text that loses anything, the starts and ends of its maximal repeated spans, alternating."""
+def _spans(verdicts: DataFrame, unique_windows: DataFrame, length: int, merged: bool) -> DataFrame:
+    """Per text that holds a repeat, the starts and ends of its repeated spans, alternating.
+
+    Each run of repeated windows covers one span. Spans that touch or overlap stay apart unless they are `merged`.
+    """
 
     def spans_of(n_rows: int, n_bytes: int, undecided: bytes, repeated: np.ndarray, unique: np.ndarray) -> np.ndarray:
         if n_rows > 1:
             return np.array([0, n_bytes])
         checked = _covered(np.frombuffer(undecided, "<i4").reshape(-1, 4)[:, :2], n_bytes)
         windows = np.concatenate([repeated.reshape(-1, 2), _runs(checked & ~_bitmap(unique, n_bytes))])
-        return _runs(_covered(windows + [0, length - 1], n_bytes))
+        if merged:
+            return _runs(_covered(windows + [0, length - 1], n_bytes))
+        return _runs(_covered(windows, n_bytes)) + [0, length - 1]
 
     def merge(batches: Batches) -> Batches:
         for batch in batches:
@@ -253,25 +261,30 @@ def _keyed(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(text_key(text).alias("key"), F.struct("*").alias("doc"))
 
 
-def _with_cuts(docs: DataFrame, text: str, min_bytes: int) -> DataFrame:
+def _with_cuts(docs: DataFrame, text: str, min_bytes: int, merged: bool = True) -> DataFrame:
     """Each row as the struct `doc`, with the `cuts` of its text or null."""
     phrasing = Phrasing(min_bytes)
     prefer_small_batches(docs.sparkSession)
     with Workspace(docs.sparkSession, "repeated-passages") as work:
         texts = work.store(_phrase_table(docs, text, phrasing))
         depth, n_phrases = texts.agg(F.max("depth"), F.sum(F.array_size("symbols"))).first()
-        runs = work.store(_recurring_runs(texts, n_phrases or 0, phrasing))
+        runs = work.store(_recurring_runs(texts, n_phrases or 0, phrasing, work))
         suffixes = suffix_array(runs.drop("places"), max(depth or 0, 1), work)
         verdicts = work.store(_verdicts(texts, runs, suffixes, phrasing))
         edges = work.store(_edges(docs, text, verdicts, min_bytes))
-        cuts = work.keep(_spans(verdicts, _unique_windows(edges, work), min_bytes))
+        cuts = work.keep(_spans(verdicts, _unique_windows(edges, work), min_bytes, merged))
     return attach(_keyed(docs, text), cuts, ["key"], F.to_json("doc"))
 
 
-def _remainder(data: Column, whole_characters: bool) -> Column:
-    """The bytes outside the `cuts`, or null without any. Untouched texts are not sent to Python."""
+def _remainder(data: Column, whole_characters: bool, goes: Callable[[bytes], bool] | None = None) -> Column:
+    """The bytes outside the `cuts`, or null without any. Untouched texts are not sent to Python.
+
+    With `goes`, only the cuts whose bytes it accepts are made.
+    """
 
     def remainder(text: bytes, cuts: np.ndarray) -> bytes:
+        if goes:
+            cuts = cuts[np.repeat([goes(text[start:end]) for start, end in cuts.reshape(-1, 2).tolist()], 2)]
         bounds = [0, *cuts.tolist(), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
         return kept.decode(errors="ignore").encode() if whole_characters else kept
@@ -301,12 +314,25 @@ def find_repeated_passages(docs: DataFrame, text: str = "text", min_bytes: int =
     return with_results(_with_cuts(docs, text, min_bytes), results)
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, text: str = "text", min_bytes: int = MIN_REPEAT_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The same columns, with what `find_repeated_passages` marks cut from each text.
 
     A character that is cut in two goes whole, and so does a row that loses all its text. Null and empty texts stay.
+
+    With `min_words` (11 or more), a repeat of that many words goes too, however few bytes it has. The search then
+    uses the window that even one-letter words fill, and cuts a run of repeated windows if it reaches either limit.
+    Words are parted by ASCII white space, and a part of one at either end of the run counts.
     """
+    window = min_bytes if min_words is None else min(min_bytes, 2 * min_words - 1)
+
+    def is_long(passage: bytes) -> bool:
+        return len(passage) >= min_bytes or len(passage.split()) >= min_words
+
     original = F.col("doc")[text]
-    emptied = F.col("cuts").eqNullSafe(F.array(F.lit(0), F.octet_length(original)))
-    shortened = _remainder(utf8(original), whole_characters=True).cast("string")
-    return with_results(_with_cuts(docs, text, min_bytes).where(~emptied), {text: F.coalesce(shortened, original)})
+    shortened = _remainder(utf8(original), whole_characters=True, goes=is_long if window < min_bytes else None)
+    # An emptied text explodes into no row. A filter would send each text to Python a second time.
+    rest = F.explode(F.array_remove(F.array(shortened.cast("string")), "")).alias("rest")
+    left = _with_cuts(docs, text, window, merged=False).select("doc", rest)
+    return with_results(left, {text: F.coalesce("rest", original)})

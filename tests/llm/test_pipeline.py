@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
 from collections import Counter
+from string import ascii_letters
 
 import corpus_pipeline
 from loanweave.sources.tables import small_table, write_table
@@ -47,3 +48,17 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path, monkeypatch
     assert all(row.n_chars == len(row.text) and row.text == expected[row.doc_id] for row in mixed)
     assert set(Counter(row.doc_id for row in mixed).values()) == {1, 2}
     assert [key for key, n_tokens in tokens if n_tokens] == sorted(row.doc_id for row in mixed)
+
+
+def test_repeats_go_from_51_words_or_300_bytes_and_shorter_ones_stay(spark):
+    # Passages on both sides of each limit, made up for the test.
+    going = [" ".join(ascii_letters[:51]), "\n".join(f"ä{at}" for at in range(51)), ascii_letters[:30] + "_" * 270]
+    staying = [" ".join(f"w{at}" for at in range(50)), prose(1, 90).replace(" ", "-")[:299]]
+    data, expected = [], []
+    for key, passage in enumerate(2 * (going + staying)):
+        before, after = f"{prose(10 + key, 30)}{key}", f"{key}{prose(30 + key, 30)}"
+        data.append((key, before + passage + after, None, None, 0))
+        rest = before + passage * (passage in staying) + after
+        expected.append((key, rest, len(rest)))
+    shortened = corpus_pipeline.cut_repeated_passages(spark, small_table(spark, data, DOCUMENTS), "")
+    assert rows(shortened, "doc_id", "text", "n_chars") == expected

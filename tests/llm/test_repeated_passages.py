@@ -85,6 +85,19 @@ def test_removal_keeps_columns_and_whole_characters_and_drops_emptied_rows(spark
     assert rows(cleaned, "doc_id", "text", "cuts") == [(*row, "own cuts") for row in expected]
 
 
+def test_a_word_limit_judges_each_repeat_on_its_own(spark):
+    def words(mark, count):
+        return "".join(f"{mark}{at}{mark} " for at in range(count))
+
+    first, second, overlap = words("a", 40), words("b", 40), words("c", 11)
+    left, right = words("d", 40), words("e", 40)
+    staying = [first + second, first, second, second, "", None]
+    emptied = [left + overlap + right, left + overlap, overlap + right, *[words("f", 51)] * 2]
+    docs = documents(spark, enumerate([*staying, first + words("f", 51), *emptied]))
+    cleaned = remove_repeated_passages(docs, min_bytes=300, min_words=51)
+    assert rows(cleaned, "doc_id", "text") == list(enumerate([*staying, first]))
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert find_repeated_passages(documents(spark, [])).count() == 0
 
