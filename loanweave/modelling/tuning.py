@@ -8,7 +8,7 @@ import logging
 import math
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,7 +100,7 @@ def tune(data: TrainingSet, budget: Budget = Budget(), space: Mapping[str, Range
 
     def validate(params: BoostingParams) -> CrossValidation:
         try:
-            return cross_validate(data, [params], replace(budget, patience=budget.search_patience))[0]
+            return cross_validate(data, [params], budget.for_trial())[0]
         except ModelsTooLarge as error:
             log.warning("The trial with %s failed: %s", params, error)
             return CrossValidation(params, [])
