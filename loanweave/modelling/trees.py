@@ -161,6 +161,19 @@ def inputs_of(models: Iterable[TreeModel], *others: str) -> list[str]:
     return sorted({name for model in models for name in model.features}.union(others))
 
 
+def sendable_batches(models: Sequence[TreeModel]) -> Iterator[slice]:
+    """Consecutive stretches of the models that each fit MAX_NODES. A model that is larger by itself stands alone."""
+    start = n_nodes = 0
+    for at, model in enumerate(models):
+        size = sum(map(len, model.trees))
+        if at > start and n_nodes + size > MAX_NODES:
+            yield slice(start, at)
+            start, n_nodes = at, 0
+        n_nodes += size
+    if models:
+        yield slice(start, len(models))
+
+
 def load_models(nodes: DataFrame) -> dict[int, TreeModel]:
     """The models of a node table by fold."""
     rows = nodes.select("fold", "tree", *NODE_RECORD.names).limit(MAX_NODES + 1).toArrow()

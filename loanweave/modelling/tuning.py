@@ -72,7 +72,7 @@ Point = Mapping[str, float]
 
 @dataclass
 class Study:
-    """The trials of one search. A failed trial, with an undefined metric or too large trees, has no value."""
+    """The trials of one search. A trial has no value if its metric is undefined or one model alone is too large."""
 
     metric: str
     trials: list[tuple[BoostingParams, float | None]] = field(default_factory=list)

@@ -10,7 +10,7 @@ from loanweave.modelling import boosting, trees
 from loanweave.modelling.boosting import BoostingParams, fit_classifier, train_boosted, training_set
 from loanweave.modelling.scoring import mean_probability
 from loanweave.modelling.store import ModelRelease
-from loanweave.modelling.tuning import SEARCH_SPACE, search_history, trial_table, tune
+from loanweave.modelling.tuning import SEARCH_SPACE, Range, search_history, trial_table, tune
 from loanweave.modelling.validation import Budget, CrossValidation, FoldResult, cross_validate, refit_full
 from loanweave.operators.ranking import ranking_metrics
 from loanweave.plans.sql_definitions import sql_definitions
@@ -101,6 +101,16 @@ def test_a_trial_whose_trees_are_too_large_fails_alone(spark, data, monkeypatch)
     assert rows(trials, "study", "trial_value") == [("ap", None), ("auc", None)]
 
 
+def test_a_trial_whose_fold_models_fit_only_one_by_one_gets_the_same_value(data, monkeypatch):
+    budget, stumps = Budget(max_rounds=2, trials=1), {"max_depth": Range(1, 1)}
+    together = tune(data, budget, stumps)
+    sizes = [sum(map(len, fold.grown.trees)) for fold in together["auc"].best.folds]
+    monkeypatch.setattr(trees, "MAX_NODES", max(sizes))
+    for metric, study in tune(data, budget, stumps).items():
+        assert study.trials == together[metric].trials
+        assert study.best.models == together[metric].best.models
+
+
 def test_ten_thousand_rows_give_a_held_out_auc_of_at_least_80_percent(spark, large_dir, tmp_path):
     experiments.cross_validated_scores(spark, large_dir, str(tmp_path), SHORT)
     assert keyed(read_table(spark, str(tmp_path), "fold_metrics"), "fold")[None].roc_auc >= 0.8
