@@ -90,6 +90,13 @@ def test_trees_do_not_depend_on_the_number_of_cores(labelled, monkeypatch):
     assert models[0] == models[1]
 
 
+def test_a_partition_holds_more_cells_than_the_histograms_it_shuffles(spark):
+    wide = spark.range(50_000).selectExpr("id", "int(id % 9 = 0) AS y", *(f"id % {300 + at} x{at}" for at in range(80)))
+    params, partitions = BoostingParams(), training_set(wide, "id", "y").vectors.rdd.getNumPartitions()
+    numbers_per_feature_and_tree = 4 * params.max_bins * (2**params.max_depth - 1)
+    assert 50_000 / partitions > numbers_per_feature_and_tree
+
+
 def test_the_full_model_gets_a_tenth_more_trees(data):
     folds = [FoldResult(fold, trees.TreeModel(()), best_round) for fold, best_round in enumerate((10, 13))]
     assert refit_full(data, CrossValidation(BoostingParams(max_depth=1), folds)).rounds == 12
