@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from loanweave.llm import tokenizing
 from loanweave.llm.tokenizing import (
     DEFAULT_FILE,
     TOKEN,
@@ -95,6 +97,25 @@ def test_documents_round_trip_as_with_the_library(spark, path, library):
     assert encode_documents(docs.limit(0)).count() == 0
 
 
+def test_encoding_takes_only_a_few_times_the_memory_of_the_texts(library):
+    encoder, texts = Encoder(json.loads(library.to_str())), ["so it is to be " * 100] * 2100
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * sum(map(len, texts))
+
+
+def test_forgetting_words_between_texts_changes_no_token(library, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CHARS_AT_ONCE", 30)
+    monkeypatch.setattr(tokenizing, "_MAX_KNOWN_BYTES", 500)
+    encoded = Encoder(json.loads(library.to_str())).encode(2 * TEXTS)
+    expected = [encoding.ids for encoding in library.encode_batch(2 * TEXTS, add_special_tokens=False)]
+    assert [np.frombuffer(packed, TOKEN).tolist() for packed in encoded] == expected
+
+
 def test_byte_level_tokens_restore_the_text_and_mark_a_cut_character(spark):
     spec = read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE))
     *whole, cut = Encoder(spec).encode([*TEXTS, "a蔵"])
